@@ -1,0 +1,17 @@
+"""Reference SQL (DuckDB dialect) stating what several queries return.
+
+Each ``<query>.sql`` file reads views named like the landed tables and is the
+independent statement the tests compare the Spark job with.
+"""
+
+from __future__ import annotations
+
+from importlib import resources
+
+
+def oracle_queries() -> dict[str, str]:
+    out = {}
+    for item in resources.files(__name__).iterdir():
+        if item.name.endswith(".sql"):
+            out[item.name[:-4]] = item.read_text()
+    return out
