@@ -302,7 +302,11 @@ def market_overview_history(spark, root, warehouse=None) -> DataFrame:
 
     wh = _warehouse(spark, "market_overview_history", warehouse)
     frame = history.market_overview_history(spark, _market(spark, root))
-    wh.overwrite_partitions("market_overview", frame, "snapshot_date")
+    wh.overwrite_partitions(
+        "market_overview",
+        frame.withColumn("snapshot_month", F.date_format("snapshot_date", "yyyy-MM")),
+        "snapshot_month",
+    )
     return wh.read("market_overview", schemas.MARKET_OVERVIEW)
 
 
@@ -310,7 +314,11 @@ def movers_history(spark, root, k=10, warehouse=None) -> DataFrame:
     """Backfill and store each day's gainers and losers partition."""
     wh = _warehouse(spark, "movers_history", warehouse)
     frame = history.movers_history(spark, _market(spark, root), k)
-    wh.overwrite_partitions("movers", frame, "snapshot_date")
+    wh.overwrite_partitions(
+        "movers",
+        frame.withColumn("snapshot_month", F.date_format("snapshot_date", "yyyy-MM")),
+        "snapshot_month",
+    )
     schema = StructType([*MOVERS.fields, StructField("side", StringType(), True)])
     return wh.read("movers", schema).select(*history._MOVER_OUT)
 
@@ -326,10 +334,10 @@ def upsert_coin_summary(spark, root, as_of1=None, as_of2=None, warehouse=None) -
         ).first()[0]
     wh = _warehouse(spark, "upsert_coin_summary", warehouse)
     market = _market(spark, root)
-    wh.upsert("coin_summary", marts.coin_summary(market, as_of1), ["coin_id", "snapshot_date"],
-              "snapshot_date", ["coin_name", "symbol"])
-    wh.upsert("coin_summary", marts.coin_summary(market, as_of2), ["coin_id", "snapshot_date"],
-              "snapshot_date", ["coin_name", "symbol"])
+    from marketlake.plans.refresh import store_mart
+
+    store_mart(wh, "coin_summary", marts.coin_summary(market, as_of1), as_of1)
+    store_mart(wh, "coin_summary", marts.coin_summary(market, as_of2), as_of2)
     return wh.read("coin_summary", schemas.COIN_SUMMARY)
 
 
@@ -436,3 +444,83 @@ def approx_daily_coin_count(spark, root) -> DataFrame:
 
 def volume_spikes(spark, root, threshold=quality.VOLUME_SPIKE_THRESHOLD) -> DataFrame:
     return quality.volume_spikes(_market(spark, root), threshold)
+
+
+# End-to-end jobs ----------------------------------------------------------
+
+def _ingest(spark, root, feed_name, warehouse, label):
+    from marketlake.plans import jobs
+
+    responses = _landed(spark, root, "feed_responses")
+    watchlist = _landed(spark, root, "watchlist")
+    wh = _warehouse(spark, label, warehouse)
+    as_of = newest(responses, "fetched_at")
+    ok = responses.where(F.col("status") == "success")
+    jobs.ingest_feed(wh, feed_name, ok, watchlist, as_of, label)
+    return loading.stored_rows(wh, loading.FEEDS[feed_name])
+
+
+def ingest_market_feed(spark, root, warehouse=None) -> DataFrame:
+    """Load all landed market responses; returns the processed market rows."""
+    return _ingest(spark, root, "market", warehouse, "ingest_market_feed")
+
+
+def ingest_candle_feed(spark, root, warehouse=None) -> DataFrame:
+    """Load all landed candle responses of watch-listed pairs."""
+    return _ingest(spark, root, "candles", warehouse, "ingest_candle_feed")
+
+
+def ingest_sentiment_feed(spark, root, warehouse=None) -> DataFrame:
+    """Load all landed sentiment responses."""
+    return _ingest(spark, root, "sentiment", warehouse, "ingest_sentiment_feed")
+
+
+def refresh_marts(spark, root, as_of=None, warehouse=None) -> DataFrame:
+    """Store the processed layers from the landed tables, then refresh all
+    eight marts at ``as_of``; returns (mart, rows)."""
+    as_of = _market_clock(spark, root, as_of)
+    wh = _warehouse(spark, "refresh_marts", warehouse)
+    for table, feed in (("market_snapshots", "market"), ("sentiment_readings", "sentiment")):
+        loading.load_feed(wh, loading.FEEDS[feed], _landed(spark, root, table), as_of)
+    return refresh_all(
+        spark,
+        wh,
+        loading.stored_rows(wh, loading.FEEDS["market"]),
+        loading.stored_rows(wh, loading.FEEDS["sentiment"]),
+        _landed(spark, root, "run_logs"),
+        as_of,
+    )
+
+
+def hourly_run(spark, root, start=None, end=None, as_of=None, warehouse=None) -> DataFrame:
+    """One pipeline run over the responses fetched in ``[start, end)`` (all by default)."""
+    from marketlake.plans import jobs
+
+    responses = _landed(spark, root, "feed_responses")
+    as_of = as_of or newest(responses, "fetched_at")
+    wh = _warehouse(spark, "hourly_run", warehouse)
+    return jobs.hourly_run(
+        spark,
+        wh,
+        responses,
+        _landed(spark, root, "watchlist"),
+        _landed(spark, root, "run_logs"),
+        as_of,
+        start,
+        end,
+    )
+
+
+def expire_logs(spark, root, as_of=None, retention_days=90, warehouse=None) -> DataFrame:
+    """Store the landed log tables by month, then expire rows older than the
+    retention; returns kept and removed counts per table."""
+    from marketlake.plans import jobs
+
+    runs = _landed(spark, root, "run_logs")
+    requests = _landed(spark, root, "request_logs")
+    if as_of is None:
+        as_of = max(newest(runs, "run_time") or "", newest(requests, "timestamp") or "") or None
+    wh = _warehouse(spark, "expire_logs", warehouse)
+    for name, df, col in (("run_logs", runs, "run_time"), ("request_logs", requests, "timestamp")):
+        wh.append(name, df.withColumn("log_month", F.date_format(col, "yyyy-MM")), "log_month")
+    return jobs.expire_logs(spark, wh, as_of, retention_days)

@@ -1,10 +1,11 @@
 """Load jobs: validate a batch, quarantine rejects, and append first writes of
 new keys to the raw and processed layers.
 
-Stored tables are partitioned by ``event_date`` (the UTC day of the key's
-time column).  The day is part of the anti-join key, which is exact because
-it is a function of the key, and lets Spark skip stored partitions that
-cannot match.  Every step is idempotent: reloading a batch appends nothing,
+Stored tables are partitioned by ``event_month`` (the UTC month of the key's
+time column, ``yyyy-MM``).  The month is part of the anti-join key, which is
+exact because it is a function of the key, and lets Spark skip stored
+partitions that cannot match.  Months rather than days keep the file count
+per table modest while still pruning.  Every step is idempotent: reloading a batch appends nothing,
 so a retried micro-batch or rerun cannot duplicate rows.
 """
 
@@ -32,7 +33,11 @@ from marketlake.schemas import (
     SENTIMENT_KEY,
 )
 
-PARTITION = "event_date"
+PARTITION = "event_month"
+
+
+def partition_value(time_col: str):
+    return F.date_format(F.col(time_col), "yyyy-MM")
 
 
 @dataclass(frozen=True)
@@ -64,11 +69,11 @@ def _with_fields(schema: StructType, *fields) -> StructType:
 
 
 def raw_schema(feed: Feed) -> StructType:
-    return _with_fields(feed.schema, ("created_at", TimestampType()), (PARTITION, DateType()))
+    return _with_fields(feed.schema, ("created_at", TimestampType()), (PARTITION, StringType()))
 
 
 def processed_schema(feed: Feed) -> StructType:
-    return _with_fields(feed.schema, ("processed_time", TimestampType()), (PARTITION, DateType()))
+    return _with_fields(feed.schema, ("processed_time", TimestampType()), (PARTITION, StringType()))
 
 
 def raw_table(feed: Feed) -> str:
@@ -117,11 +122,13 @@ def load_feed(
     n_rejected = wh.replace_partition(quarantine_table(feed), rejected, "batch", batch_label)
     valid = rules.valid_rows(validated)
     chosen = first_writes(valid, feed, order).select(*feed.columns, "created_at")
-    staged, staged_path = wh.stage(f"{feed.name}-first", chosen.withColumn(PARTITION, F.to_date(feed.time_col)))
+    staged, staged_path = wh.stage(f"{feed.name}-first", chosen.withColumn(PARTITION, partition_value(feed.time_col)))
     key = [*feed.key, PARTITION]
     raw_new = new_rows(staged, wh.read(raw_table(feed), raw_schema(feed)), key)
     n_raw = wh.append(raw_table(feed), raw_new.select(*raw_schema(feed).fieldNames()), PARTITION)
-    cleaned = feed.clean(staged.drop(PARTITION), as_of).withColumn(PARTITION, F.to_date(feed.time_col))
+    cleaned = feed.clean(staged.drop(PARTITION), as_of).withColumn(
+        PARTITION, partition_value(feed.time_col)
+    )
     processed_new = new_rows(cleaned, wh.read(processed_table(feed), processed_schema(feed)), key)
     n_processed = wh.append(
         processed_table(feed), processed_new.select(*processed_schema(feed).fieldNames()), PARTITION

@@ -31,6 +31,9 @@ MART_ORDER = [
     "run_health",
 ]
 MOVER_MARTS = {"top_gainers", "top_losers"}
+# Keyed marts are stored by month of snapshot_date; the mover marts by day,
+# because a refresh replaces exactly one day of them.
+MART_PARTITION = "snapshot_month"
 
 REFRESH_SCHEMA = StructType(
     [StructField("mart", StringType(), False), StructField("rows", LongType(), False)]
@@ -60,7 +63,14 @@ def store_mart(wh: Warehouse, name: str, frame: DataFrame, as_of, since=None) ->
     if name in MOVER_MARTS:
         day = wh.spark.range(1).select(F.date_format(as_of_date(as_of), "yyyy-MM-dd")).first()[0]
         return wh.replace_partition(name, frame, "snapshot_date", day)
-    return wh.upsert(name, frame, MART_KEYS[name], "snapshot_date", MART_STICKY.get(name, ()))
+    return wh.upsert(
+        name,
+        frame,
+        MART_KEYS[name],
+        MART_PARTITION,
+        MART_STICKY.get(name, ()),
+        partition_value=F.date_format("snapshot_date", "yyyy-MM"),
+    )
 
 
 def refresh_marts(

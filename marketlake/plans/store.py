@@ -129,13 +129,20 @@ class Warehouse:
         key: Sequence[str],
         partition_col: str,
         sticky: Sequence[str] = (),
+        partition_value=None,
     ) -> int:
         """Keyed upsert touching only the partitions that ``fresh`` covers.
 
+        ``partition_value`` (a Column) derives the partition column from the
+        key, e.g. the month of ``snapshot_date``; it must be a function of the
+        key so a key never moves between partitions.
+
         Returns the number of fresh rows.  The fresh rows are staged once, the
         stored rows of their partitions are merged with them (full outer join),
         the merge is staged, and only those partitions are overwritten.
         """
+        if partition_value is not None:
+            fresh = fresh.withColumn(partition_col, partition_value)
         schema = fresh.schema
         obs = Observation(f"upsert_{name}_{uuid.uuid4().hex[:8]}")
         counted = fresh.observe(obs, F.count(F.lit(1)).alias("rows"))
