@@ -524,3 +524,110 @@ def expire_logs(spark, root, as_of=None, retention_days=90, warehouse=None) -> D
     for name, df, col in (("run_logs", runs, "run_time"), ("request_logs", requests, "timestamp")):
         wh.append(name, df.withColumn("log_month", F.date_format(col, "yyyy-MM")), "log_month")
     return jobs.expire_logs(spark, wh, as_of, retention_days)
+
+
+# Streaming jobs over the landed tables ------------------------------------
+
+def _stream_dirs(spark, label, warehouse):
+    wh = _warehouse(spark, label, warehouse)
+    return wh, f"{wh.root}/_checkpoint"
+
+
+def _stream_load(spark, root, table, feed_name, label, warehouse, max_files_per_trigger):
+    from marketlake.sources.tables import table_path
+    from marketlake.streaming import ingest
+
+    wh, checkpoint = _stream_dirs(spark, label, warehouse)
+    ingest.stream_table_load(
+        spark, table_path(root, table), feed_name, wh, checkpoint, max_files_per_trigger
+    )
+    return loading.stored_rows(wh, loading.FEEDS[feed_name])
+
+
+def stream_market_ingest(spark, root, warehouse=None, max_files_per_trigger=None) -> DataFrame:
+    """Stream the landed market rows into raw and processed tables; returns the
+    stored processed rows once all available input is consumed."""
+    return _stream_load(spark, root, "market_snapshots", "market", "stream_market_ingest",
+                        warehouse, max_files_per_trigger)
+
+
+def stream_candle_ingest(spark, root, warehouse=None, max_files_per_trigger=None) -> DataFrame:
+    return _stream_load(spark, root, "candles", "candles", "stream_candle_ingest",
+                        warehouse, max_files_per_trigger)
+
+
+def stream_sentiment_ingest(spark, root, warehouse=None, max_files_per_trigger=None) -> DataFrame:
+    return _stream_load(spark, root, "sentiment_readings", "sentiment", "stream_sentiment_ingest",
+                        warehouse, max_files_per_trigger)
+
+
+def stream_request_audit(spark, root, warehouse=None, max_files_per_trigger=None) -> DataFrame:
+    """Stream landed responses into the request log; returns the log."""
+    from marketlake.sources.tables import table_path
+    from marketlake.streaming import ingest
+
+    wh, checkpoint = _stream_dirs(spark, "stream_request_audit", warehouse)
+    ingest.stream_request_audit(
+        spark, table_path(root, "feed_responses"), wh, checkpoint, max_files_per_trigger
+    )
+    return wh.read("api_request_logs", API_REQUEST_LOG)
+
+
+STORED_TABLES = [
+    ("raw_market", "market", "raw"),
+    ("raw_candles", "candles", "raw"),
+    ("raw_sentiment", "sentiment", "raw"),
+    ("processed_market", "market", "processed"),
+    ("processed_candles", "candles", "processed"),
+    ("processed_sentiment", "sentiment", "processed"),
+]
+
+
+def stored_counts(spark, wh: Warehouse) -> DataFrame:
+    """Row count of every raw and processed table, one row per table."""
+    out = None
+    for name, feed, layer in STORED_TABLES:
+        part = loading.stored_rows(wh, loading.FEEDS[feed], layer).agg(
+            F.count(F.lit(1)).cast("long").alias("rows")
+        ).select(F.lit(name).alias("table"), "rows")
+        out = part if out is None else out.unionByName(part)
+    return out
+
+
+def stream_ingest(spark, root, warehouse=None, max_files_per_trigger=None) -> DataFrame:
+    """Stream landed responses through the hourly pipeline; returns the row
+    count of every stored table after all available input is consumed."""
+    from marketlake.sources.tables import table_path
+    from marketlake.streaming import ingest
+
+    wh, checkpoint = _stream_dirs(spark, "stream_ingest", warehouse)
+    ingest.stream_responses(
+        spark,
+        table_path(root, "feed_responses"),
+        _landed(spark, root, "watchlist"),
+        _landed(spark, root, "run_logs"),
+        wh,
+        checkpoint,
+        max_files_per_trigger,
+    )
+    return stored_counts(spark, wh)
+
+
+def stream_marts_refresh(spark, root, warehouse=None, max_files_per_trigger=None) -> DataFrame:
+    """Stream landed market rows, refreshing the marts from the earliest day
+    each micro-batch touched; returns the refresh log."""
+    from marketlake.plans.refresh import REFRESH_SCHEMA
+    from marketlake.sources.tables import table_path
+    from marketlake.streaming import ingest
+
+    wh, checkpoint = _stream_dirs(spark, "stream_marts_refresh", warehouse)
+    ingest.stream_marts_refresh(
+        spark,
+        table_path(root, "market_snapshots"),
+        _sentiment(spark, root),
+        _landed(spark, root, "run_logs"),
+        wh,
+        checkpoint,
+        max_files_per_trigger,
+    )
+    return wh.read("refresh_log", ingest.REFRESH_LOG)

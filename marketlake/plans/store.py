@@ -12,7 +12,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -82,18 +82,25 @@ class Warehouse:
         return conform(self.spark.read.parquet(self.path(name)), schema)
 
     def append(self, name: str, df: DataFrame, partition_col: str | None = None) -> int:
-        """Append rows and return how many were written (0 for an empty frame)."""
-        obs = Observation(f"append_{name}_{uuid.uuid4().hex[:8]}")
-        counted = df.observe(obs, F.count(F.lit(1)).alias("rows"))
-        if partition_col:
-            # Rebalance by the partition column: few files per date, and AQE
-            # splits a date that is too large for one task.
-            counted = counted.hint("rebalance", partition_col)
-        writer = counted.write.mode("append")
-        if partition_col:
-            writer = writer.partitionBy(partition_col)
-        writer.parquet(self.path(name))
-        return int(obs.get.get("rows", 0) or 0)
+        """Append rows and return how many were written (0 for an empty frame).
+
+        The rows are materialised in staging first: the count then comes from
+        files, not from re-running a plan whose anti join would see the rows
+        just appended, and the append reads a short lineage.
+        """
+        staged, path = self.stage(f"{name}-append", df)
+        count = staged.count()
+        if count:
+            if partition_col:
+                # Rebalance by the partition column: few files per partition,
+                # and AQE splits a partition that is too large for one task.
+                staged = staged.hint("rebalance", partition_col)
+            writer = staged.write.mode("append")
+            if partition_col:
+                writer = writer.partitionBy(partition_col)
+            writer.parquet(self.path(name))
+        self._remove_own(path)
+        return int(count)
 
     def stage(self, name: str, df: DataFrame) -> tuple[DataFrame, str]:
         """Materialise ``df`` under ``_staging`` and read it back (cuts lineage)."""
@@ -117,10 +124,8 @@ class Warehouse:
         Returns the number of rows now in the partition.
         """
         target = f"{self.path(name)}/{partition_col}={value}"
-        obs = Observation(f"replace_{name}_{uuid.uuid4().hex[:8]}")
-        counted = df.drop(partition_col).observe(obs, F.count(F.lit(1)).alias("rows"))
-        counted.write.mode("overwrite").parquet(target)
-        return int(obs.get.get("rows", 0) or 0)
+        df.drop(partition_col).write.mode("overwrite").parquet(target)
+        return int(self.spark.read.parquet(target).count())
 
     def upsert(
         self,
@@ -144,13 +149,12 @@ class Warehouse:
         if partition_value is not None:
             fresh = fresh.withColumn(partition_col, partition_value)
         schema = fresh.schema
-        obs = Observation(f"upsert_{name}_{uuid.uuid4().hex[:8]}")
-        counted = fresh.observe(obs, F.count(F.lit(1)).alias("rows"))
+        staged_fresh, fresh_path = self.stage(f"{name}-fresh", fresh)
+        count = int(staged_fresh.count())
         if not self.exists(name):
-            self.overwrite_partitions(name, counted, partition_col)
-            return int(obs.get.get("rows", 0) or 0)
-        staged_fresh, fresh_path = self.stage(f"{name}-fresh", counted)
-        count = int(obs.get.get("rows", 0) or 0)
+            self.overwrite_partitions(name, staged_fresh, partition_col)
+            self._remove_own(fresh_path)
+            return count
         stored = conform(self.spark.read.parquet(self.path(name)), schema)
         touched = staged_fresh.select(partition_col).distinct()
         stored = stored.join(touched, partition_col, "left_semi")
