@@ -65,6 +65,20 @@ def half_up(col: str | Column, precision: int, scale: int) -> Column:
     return F.round(c, scale).cast(DecimalType(precision, scale))
 
 
+def wide(col: str | Column, scale: int = 12) -> Column:
+    """A decimal widened to ``decimal(38, scale)`` before averaging.
+
+    ``avg`` of ``decimal(38,12)`` rounds the mean at 16 places and keeps 22
+    integer digits, and a mean of such means rounds at 20 places.  Rounding
+    that far out before the final cast makes the stored value equal to one
+    half-up rounding of the exact mean, unless the exact digits in between
+    are all 4s followed by a 5 or more (about one chance in 10^8), while the
+    sums keep 26 integer digits.
+    """
+    c = F.col(col) if isinstance(col, str) else col
+    return c.cast(DecimalType(38, scale))
+
+
 def conform(df: DataFrame, schema: StructType) -> DataFrame:
     """Select the schema's columns in order with their declared types.
 

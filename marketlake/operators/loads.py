@@ -42,12 +42,16 @@ def market_first_writes(df: DataFrame) -> DataFrame:
 
 
 def candle_first_writes(df: DataFrame) -> DataFrame:
-    valid = valid_rows(validate_candles(df)).select(*CANDLE_COLUMNS, "created_at")
+    """Valid candles with a symbol, one per key: earliest ``created_at``, then least close."""
+    valid = valid_rows(validate_candles(df)).where(F.col("symbol").isNotNull())
+    valid = valid.select(*CANDLE_COLUMNS, "created_at")
     return first_per_key(valid, CANDLE_KEY, ["created_at", "close"])
 
 
 def sentiment_first_writes(df: DataFrame) -> DataFrame:
-    valid = valid_rows(validate_sentiment(df)).select(*SENTIMENT_COLUMNS, "created_at")
+    """Valid readings with a time, one per key: earliest ``created_at``, then least value."""
+    valid = valid_rows(validate_sentiment(df)).where(F.col("timestamp").isNotNull())
+    valid = valid.select(*SENTIMENT_COLUMNS, "created_at")
     return first_per_key(valid, SENTIMENT_KEY, ["created_at", "index_value"])
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, IntegerType
 
-from marketlake.functions.columns import as_of_date, day_of, half_up, lookback
+from marketlake.functions.columns import as_of_date, day_of, half_up, lookback, wide
 from marketlake.functions.series import last_per_key, row_frame_aggregates
 
 ORDER = ["snapshot_time", "source"]
@@ -36,29 +36,31 @@ def coin_summary(
     from the day's latest snapshot.  Frames are evaluated in blocks so one
     busy coin does not become one task.
     """
-    rows = lookback(market, "snapshot_time", as_of, lookback_days)
+    rows = lookback(market, "snapshot_time", as_of, lookback_days).withColumn(
+        "_wide_price", wide("price")
+    )
     framed = row_frame_aggregates(
         rows,
         ["coin_id"],
         ORDER,
         F.date_trunc("hour", "snapshot_time"),
-        [("_r7", "avg", "price", 7), ("_v30", "stddev_samp", "price", 30)],
+        [("_r7", "avg", "_wide_price", 7), ("_v30", "stddev_samp", "price", 30)],
         block_rows=block_rows,
     )
     daily = framed.groupBy("coin_id", day_of("snapshot_time").alias("snapshot_date")).agg(
         _latest("name", "symbol", "price").alias("_last"),
-        F.avg("price").alias("avg_price"),
+        F.avg("_wide_price").alias("avg_price"),
         F.max("price").alias("highest_price"),
         F.min("price").alias("lowest_price"),
         F.max("market_cap").alias("market_cap"),
         F.max("circulating_supply").alias("circulating_supply"),
         F.avg("_r7").alias("rolling_avg_7d"),
         F.avg("_v30").alias("volatility"),
-        F.avg("price_change_24h").alias("price_change_24h"),
-        F.avg("price_change_7d").alias("price_change_7d"),
-        F.avg("price_change_30d").alias("price_change_30d"),
+        F.avg(wide("price_change_24h")).alias("price_change_24h"),
+        F.avg(wide("price_change_7d")).alias("price_change_7d"),
+        F.avg(wide("price_change_30d")).alias("price_change_30d"),
     )
-    return daily.select(
+    return daily.drop("_wide_price").select(
         "coin_id",
         "snapshot_date",
         F.col("_last.name").alias("coin_name"),
@@ -163,7 +165,7 @@ def volume_trends(market: DataFrame, as_of, lookback_days: int = 60) -> DataFram
     """
     rows = lookback(market, "snapshot_time", as_of, lookback_days)
     daily = _daily_by_coin(
-        rows, _latest("symbol").alias("_last"), F.avg("volume").alias("_d")
+        rows, _latest("symbol").alias("_last"), F.avg(wide("volume")).alias("_d")
     )
     w = Window.partitionBy("coin_id").orderBy("snapshot_date")
     prev = F.lag("_d").over(w)
@@ -190,7 +192,7 @@ def price_history(market: DataFrame, as_of, lookback_days: int = 365) -> DataFra
         F.min_by("price", F.struct(*ORDER)).alias("open_price"),
         F.max("price").alias("high_price"),
         F.min("price").alias("low_price"),
-        F.avg("price").alias("_mean"),
+        F.avg(wide("price")).alias("_mean"),
     )
     w = Window.partitionBy("coin_id").orderBy("snapshot_date")
     return daily.select(
@@ -249,7 +251,7 @@ def run_health(run_logs: DataFrame, as_of, lookback_days: int = 30) -> DataFrame
         F.count(F.lit(1)).cast(IntegerType()).alias("total_runs"),
         F.count_if(F.col("status") == "success").cast(IntegerType()).alias("successful_runs"),
         F.count_if(F.col("status") == "failed").cast(IntegerType()).alias("failed_runs"),
-        half_up(F.avg("execution_time"), 10, 2).alias("avg_execution_time"),
+        half_up(F.avg(wide("execution_time")), 10, 2).alias("avg_execution_time"),
         F.sum("rows_processed").cast("long").alias("total_rows_processed"),
         F.sum("rows_rejected").cast("long").alias("total_rows_rejected"),
     )

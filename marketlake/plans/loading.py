@@ -12,6 +12,7 @@ so a retried micro-batch or rerun cannot duplicate rows.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -95,6 +96,16 @@ class LoadResult:
     rejected: int
 
 
+def load_rules(feed: Feed, batch: DataFrame) -> DataFrame:
+    """The feed's validation rules plus ``key_null``: a row whose natural key
+    has a NULL cannot be stored, whatever its measures."""
+
+    def any_key_null():
+        return reduce(lambda a, b: a | b, [F.col(c).isNull() for c in feed.key])
+
+    return rules.evaluate(batch, [*rules.RULES[feed.name], ("key_null", any_key_null)])
+
+
 def first_writes(valid: DataFrame, feed: Feed, order: list[str]) -> DataFrame:
     """One valid row per key, the earliest by ``order``."""
     return first_per_key(valid, feed.key, order)
@@ -117,7 +128,7 @@ def load_feed(
     ``batch_label``, replacing any earlier attempt of the same batch.
     """
     order = order or ["created_at", feed.tie_breaker]
-    validated = feed.validate(batch)
+    validated = load_rules(feed, batch)
     rejected = rules.rejected_rows(validated).withColumn("batch", F.lit(batch_label))
     n_rejected = wh.replace_partition(quarantine_table(feed), rejected, "batch", batch_label)
     valid = rules.valid_rows(validated)
