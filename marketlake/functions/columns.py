@@ -65,15 +65,16 @@ def half_up(col: str | Column, precision: int, scale: int) -> Column:
     return F.round(c, scale).cast(DecimalType(precision, scale))
 
 
-def wide(col: str | Column, scale: int = 12) -> Column:
+def wide(col: str | Column, scale: int = 18) -> Column:
     """A decimal widened to ``decimal(38, scale)`` before averaging.
 
-    ``avg`` of ``decimal(38,12)`` rounds the mean at 16 places and keeps 22
-    integer digits, and a mean of such means rounds at 20 places.  Rounding
-    that far out before the final cast makes the stored value equal to one
-    half-up rounding of the exact mean, unless the exact digits in between
-    are all 4s followed by a 5 or more (about one chance in 10^8), while the
-    sums keep 26 integer digits.
+    Spark divides a decimal sum by the count at the sum's scale, so the scale
+    of the averaged column is the precision of the mean.  At 18 places a mean
+    (and a mean of such means) rounds to its stored scale as the exact value
+    would, unless the digits in between are a run of 4s followed by 5 or more
+    (about one chance in 10^10).  Sums keep ``38 - scale`` integer digits:
+    20 at the default, enough for prices, percentages and seconds; volumes use
+    ``scale=16``.
     """
     c = F.col(col) if isinstance(col, str) else col
     return c.cast(DecimalType(38, scale))

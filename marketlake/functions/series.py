@@ -86,7 +86,14 @@ def row_frame_aggregates(
         "_block", F.explode(F.when(halo, F.array(home, home + 1)).otherwise(F.array(home)))
     )
     frame = Window.partitionBy(*keys, "_block").orderBy("_pos")
-    funcs = {"avg": F.avg, "stddev_samp": F.stddev_samp, "sum": F.sum, "min": F.min, "max": F.max}
+    funcs = {
+        "avg": F.avg,
+        "stddev_samp": F.stddev_samp,
+        "sum": F.sum,
+        "count": F.count,
+        "min": F.min,
+        "max": F.max,
+    }
     framed = blocked.select(
         "*",
         *[

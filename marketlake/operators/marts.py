@@ -18,6 +18,8 @@ from marketlake.functions.columns import as_of_date, day_of, half_up, lookback,
 from marketlake.functions.series import last_per_key, row_frame_aggregates
 
 ORDER = ["snapshot_time", "source"]
+# Least common multiple of the possible 7-row frame sizes 1..7.
+FRAME_LCM = 420
 
 
 def _latest(*cols: str):
@@ -36,31 +38,41 @@ def coin_summary(
     from the day's latest snapshot.  Frames are evaluated in blocks so one
     busy coin does not become one task.
     """
-    rows = lookback(market, "snapshot_time", as_of, lookback_days).withColumn(
-        "_wide_price", wide("price")
-    )
+    rows = lookback(market, "snapshot_time", as_of, lookback_days)
     framed = row_frame_aggregates(
         rows,
         ["coin_id"],
         ORDER,
         F.date_trunc("hour", "snapshot_time"),
-        [("_r7", "avg", "_wide_price", 7), ("_v30", "stddev_samp", "price", 30)],
+        [
+            ("_s7", "sum", "price", 7),
+            ("_c7", "count", "price", 7),
+            ("_v30", "stddev_samp", "price", 30),
+        ],
         block_rows=block_rows,
     )
+    # Every 7-row frame mean is s7 / c7 with c7 in 1..7, all divisors of 420,
+    # so 420 * mean = s7 * (420 / c7) is exact and the day's mean of the
+    # frame means is one exact decimal division, rounded half up.
+    scaled = F.col("_s7") * (F.lit(FRAME_LCM) / F.col("_c7")).cast(DecimalType(3, 0))
     daily = framed.groupBy("coin_id", day_of("snapshot_time").alias("snapshot_date")).agg(
         _latest("name", "symbol", "price").alias("_last"),
-        F.avg("_wide_price").alias("avg_price"),
+        F.avg(wide("price")).alias("avg_price"),
         F.max("price").alias("highest_price"),
         F.min("price").alias("lowest_price"),
         F.max("market_cap").alias("market_cap"),
         F.max("circulating_supply").alias("circulating_supply"),
-        F.avg("_r7").alias("rolling_avg_7d"),
+        F.sum(scaled).alias("_r7_sum"),
+        F.count(F.lit(1)).alias("_n"),
         F.avg("_v30").alias("volatility"),
         F.avg(wide("price_change_24h")).alias("price_change_24h"),
         F.avg(wide("price_change_7d")).alias("price_change_7d"),
         F.avg(wide("price_change_30d")).alias("price_change_30d"),
+    ).withColumn(
+        "rolling_avg_7d",
+        F.col("_r7_sum") / (F.col("_n") * FRAME_LCM).cast(DecimalType(20, 0)),
     )
-    return daily.drop("_wide_price").select(
+    return daily.select(
         "coin_id",
         "snapshot_date",
         F.col("_last.name").alias("coin_name"),
@@ -165,7 +177,7 @@ def volume_trends(market: DataFrame, as_of, lookback_days: int = 60) -> DataFram
     """
     rows = lookback(market, "snapshot_time", as_of, lookback_days)
     daily = _daily_by_coin(
-        rows, _latest("symbol").alias("_last"), F.avg(wide("volume")).alias("_d")
+        rows, _latest("symbol").alias("_last"), F.avg(wide("volume", 16)).alias("_d")
     )
     w = Window.partitionBy("coin_id").orderBy("snapshot_date")
     prev = F.lag("_d").over(w)

@@ -24,9 +24,7 @@ def duck(folder: str) -> duckdb.DuckDBPyConnection:
 
 def _norm(v):
     if isinstance(v, float):
-        if math.isnan(v):
-            return "nan"
-        return float(f"{v:.9g}")
+        return v
     if isinstance(v, decimal.Decimal):
         return v.normalize() if v == v else "nan"
     if isinstance(v, dt.datetime):
@@ -36,8 +34,26 @@ def _norm(v):
     return v
 
 
+def _key(row: tuple) -> str:
+    """Sort key with floats coarsened, so nearly equal floats line up."""
+    return repr(tuple(float(f"{x:.5g}") if isinstance(x, float) else x for x in row))
+
+
 def rows(values) -> list[tuple]:
-    return sorted((tuple(_norm(x) for x in r) for r in values), key=repr)
+    return sorted((tuple(_norm(x) for x in r) for r in values), key=_key)
+
+
+def _close(a, b) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        return (math.isnan(a) and math.isnan(b)) or math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-12)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y) for x, y in zip(a, b))
+    return a == b
+
+
+def same(a: list[tuple], b: list[tuple]) -> bool:
+    """Equal as multisets; floats equal within a relative 1e-9."""
+    return len(a) == len(b) and all(_close(x, y) for x, y in zip(a, b))
 
 
 def spark_rows(df) -> list[tuple]:

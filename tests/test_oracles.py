@@ -7,7 +7,7 @@ import pytest
 
 from marketlake.oracle import oracle_queries
 from marketlake.plans import batch
-from tests.compare import diff, duck, duck_rows, spark_rows
+from tests.compare import diff, duck, duck_rows, same, spark_rows
 
 ORACLES = oracle_queries()
 
@@ -18,4 +18,4 @@ def test_matches_reference_sql(spark, data_dir, name, scale):
     folder = f"{data_dir}/{scale}"
     expected = duck_rows(duck(folder), ORACLES[name])
     got = spark_rows(getattr(batch, name)(spark, folder))
-    assert got == expected, diff(got, expected)
+    assert same(got, expected), diff(got, expected)
