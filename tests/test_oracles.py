@@ -3,6 +3,8 @@ running that statement over the same landed tables."""
 
 from __future__ import annotations
 
+import os
+
 import pytest
 
 from marketlake.oracle import oracle_queries
@@ -13,9 +15,11 @@ ORACLES = oracle_queries()
 
 
 @pytest.mark.parametrize("name", sorted(ORACLES))
-@pytest.mark.parametrize("scale", ["sf0.01"])
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 def test_matches_reference_sql(spark, data_dir, name, scale):
     folder = f"{data_dir}/{scale}"
+    if not os.path.isdir(folder):
+        pytest.skip(f"{folder} is absent")
     expected = duck_rows(duck(folder), ORACLES[name])
     got = spark_rows(getattr(batch, name)(spark, folder))
     assert same(got, expected), diff(got, expected)
