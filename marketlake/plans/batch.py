@@ -485,8 +485,8 @@ def refresh_marts(spark, root, as_of=None, warehouse=None) -> DataFrame:
     return refresh_all(
         spark,
         wh,
-        loading.stored_rows(wh, loading.FEEDS["market"]),
-        loading.stored_rows(wh, loading.FEEDS["sentiment"]),
+        loading.stored_since(wh, "market", as_of),
+        loading.stored_since(wh, "sentiment", as_of),
         _landed(spark, root, "run_logs"),
         as_of,
     )

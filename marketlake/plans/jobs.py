@@ -144,8 +144,8 @@ def hourly_run(
     processed_total = sum(r.processed for r in results.values())
     rejected_total = sum(r.rejected for r in results.values())
 
-    market = loading.stored_rows(wh, loading.FEEDS["market"])
-    sentiment = loading.stored_rows(wh, loading.FEEDS["sentiment"])
+    market = loading.stored_since(wh, "market", as_of)
+    sentiment = loading.stored_since(wh, "sentiment", as_of)
     audit = wh.read("etl_run_logs", ETL_RUN_LOG)
     all_logs = run_logs.select(*ETL_RUN_LOG.fieldNames()).unionByName(audit)
     mart_status, mart_error = "success", None

@@ -148,10 +148,36 @@ def load_feed(
     return LoadResult(n_raw, n_processed, n_rejected)
 
 
-def stored_rows(wh: Warehouse, feed: Feed, layer: str = "processed") -> DataFrame:
-    """The feed's stored rows of one layer, with the feed's columns only."""
+def stored_rows(
+    wh: Warehouse, feed: Feed, layer: str = "processed", since_month: str | None = None
+) -> DataFrame:
+    """The feed's stored rows of one layer, with the feed's columns only.
+
+    ``since_month`` (``yyyy-MM``) keeps only partitions from that month on, a
+    partition filter the scan applies before reading any file.
+    """
     table = processed_table(feed) if layer == "processed" else raw_table(feed)
     schema = processed_schema(feed) if layer == "processed" else raw_schema(feed)
-    return wh.read(table, schema).select(*feed.columns)
+    rows = wh.read(table, schema)
+    if since_month is not None:
+        rows = rows.where(F.col(PARTITION) >= since_month)
+    return rows.select(*feed.columns)
+
+
+def lookback_month(as_of, days: int | None) -> str | None:
+    """First month a ``days`` lookback from ``as_of`` can touch (text instants)."""
+    if days is None or not isinstance(as_of, str):
+        return None
+    import datetime as dt
+
+    instant = dt.datetime.fromisoformat(as_of.strip().replace(" ", "T")[:26])
+    return (instant - dt.timedelta(days=days)).strftime("%Y-%m")
+
+
 
 
+def stored_since(wh: Warehouse, feed_name: str, as_of):
+    """A function of a lookback in days giving the stored processed rows of
+    the months that lookback can touch."""
+    feed = FEEDS[feed_name]
+    return lambda days: stored_rows(wh, feed, since_month=lookback_month(as_of, days))

@@ -40,18 +40,40 @@ REFRESH_SCHEMA = StructType(
 )
 
 
+# Default lookback of each mart over its input, in days (None: all history).
+LOOKBACK_DAYS = {
+    "coin_summary": 90,
+    "market_overview": None,
+    "top_gainers": None,
+    "top_losers": None,
+    "volume_trends": 60,
+    "price_history": 365,
+    "daily_sentiment": 90,
+    "run_health": 30,
+}
+
+
 def compute_marts(
-    market: DataFrame, sentiment: DataFrame, run_logs: DataFrame, as_of
+    market, sentiment, run_logs: DataFrame, as_of
 ) -> dict[str, Callable[[], DataFrame]]:
-    """Lazily built mart frames, keyed by mart name."""
+    """Lazily built mart frames, keyed by mart name.
+
+    ``market`` and ``sentiment`` are DataFrames, or functions of a lookback in
+    days returning the rows that lookback can touch (e.g. the stored month
+    partitions from its first month on), so each mart reads only what it needs.
+    """
+
+    def rows(source, name):
+        return source(LOOKBACK_DAYS[name]) if callable(source) else source
+
     return {
-        "coin_summary": lambda: marts.coin_summary(market, as_of),
-        "market_overview": lambda: marts.market_overview(market, as_of),
-        "top_gainers": lambda: marts.top_gainers(market, as_of),
-        "top_losers": lambda: marts.top_losers(market, as_of),
-        "volume_trends": lambda: marts.volume_trends(market, as_of),
-        "price_history": lambda: marts.price_history(market, as_of),
-        "daily_sentiment": lambda: marts.daily_sentiment(sentiment, as_of),
+        "coin_summary": lambda: marts.coin_summary(rows(market, "coin_summary"), as_of),
+        "market_overview": lambda: marts.market_overview(rows(market, "market_overview"), as_of),
+        "top_gainers": lambda: marts.top_gainers(rows(market, "top_gainers"), as_of),
+        "top_losers": lambda: marts.top_losers(rows(market, "top_losers"), as_of),
+        "volume_trends": lambda: marts.volume_trends(rows(market, "volume_trends"), as_of),
+        "price_history": lambda: marts.price_history(rows(market, "price_history"), as_of),
+        "daily_sentiment": lambda: marts.daily_sentiment(rows(sentiment, "daily_sentiment"), as_of),
         "run_health": lambda: marts.run_health(run_logs, as_of),
     }
 
@@ -76,8 +98,8 @@ def store_mart(wh: Warehouse, name: str, frame: DataFrame, as_of, since=None) ->
 def refresh_marts(
     spark: SparkSession,
     wh: Warehouse,
-    market: DataFrame,
-    sentiment: DataFrame,
+    market,
+    sentiment,
     run_logs: DataFrame,
     as_of,
     since=None,

@@ -79,7 +79,8 @@ class Warehouse:
         """
         if not self.exists(name):
             return self.spark.createDataFrame([], schema)
-        return conform(self.spark.read.parquet(self.path(name)), schema)
+        # An explicit schema also reads a table whose writes were all empty.
+        return conform(self.spark.read.schema(schema).parquet(self.path(name)), schema)
 
     def append(self, name: str, df: DataFrame, partition_col: str | None = None) -> int:
         """Append rows and return how many were written (0 for an empty frame).
@@ -88,6 +89,14 @@ class Warehouse:
         files, not from re-running a plan whose anti join would see the rows
         just appended, and the append reads a short lineage.
         """
+        if not self.exists(name):
+            # A new table: its row count is exactly the rows of this write.
+            writer = (df.hint("rebalance", partition_col) if partition_col else df).write
+            writer = writer.mode("append")
+            if partition_col:
+                writer = writer.partitionBy(partition_col)
+            writer.parquet(self.path(name))
+            return int(self.spark.read.schema(df.schema).parquet(self.path(name)).count())
         staged, path = self.stage(f"{name}-append", df)
         count = staged.count()
         if count:
@@ -124,8 +133,9 @@ class Warehouse:
         Returns the number of rows now in the partition.
         """
         target = f"{self.path(name)}/{partition_col}={value}"
-        df.drop(partition_col).write.mode("overwrite").parquet(target)
-        return int(self.spark.read.parquet(target).count())
+        rows = df.drop(partition_col)
+        rows.write.mode("overwrite").parquet(target)
+        return int(self.spark.read.schema(rows.schema).parquet(target).count())
 
     def upsert(
         self,
@@ -149,13 +159,12 @@ class Warehouse:
         if partition_value is not None:
             fresh = fresh.withColumn(partition_col, partition_value)
         schema = fresh.schema
+        if not self.exists(name):
+            self.overwrite_partitions(name, fresh, partition_col)
+            return int(self.spark.read.schema(schema).parquet(self.path(name)).count())
         staged_fresh, fresh_path = self.stage(f"{name}-fresh", fresh)
         count = int(staged_fresh.count())
-        if not self.exists(name):
-            self.overwrite_partitions(name, staged_fresh, partition_col)
-            self._remove_own(fresh_path)
-            return count
-        stored = conform(self.spark.read.parquet(self.path(name)), schema)
+        stored = self.read(name, schema)
         touched = staged_fresh.select(partition_col).distinct()
         stored = stored.join(touched, partition_col, "left_semi")
         merged = upsert(stored, staged_fresh, key, sticky)

@@ -192,7 +192,7 @@ def stream_marts_refresh(
     def after_load(batch: DataFrame, batch_id: int, result: loading.LoadResult) -> None:
         since = batch.agg(F.date_format(F.min("snapshot_time"), "yyyy-MM-dd")).first()[0]
         as_of = newest(batch, "created_at")
-        market = loading.stored_rows(wh, loading.FEEDS["market"])
+        market = loading.stored_since(wh, "market", as_of)
         done = refresh_marts(spark, wh, market, sentiment, run_logs, as_of, since=since)
         log = done.select(
             F.lit(int(batch_id)).cast("long").alias("batch_id"),
