@@ -11,19 +11,19 @@ from pyspark.sql import functions as F
 def _pick(df: DataFrame, key: Sequence[str], order: Sequence[str], smallest: bool) -> DataFrame:
     """One whole row per key: the least (or greatest) by ``order``.
 
-    The remaining columns follow the order columns inside the compared struct,
-    so exact ties resolve the same way on every run.  ``min``/``max`` of a
-    struct aggregate partially before the shuffle, so a key that holds a large
-    share of the rows is reduced on the map side and never lands whole in one
-    task.
+    The remaining columns follow the order columns as tie-breakers, so exact
+    ties resolve the same way on every run.  ``row_number() = 1`` is planned
+    with a partial per-partition limit before the shuffle (WindowGroupLimit),
+    so a key holding a large share of the rows is reduced on the map side and
+    never lands whole in one task.
     """
     rest = [c for c in df.columns if c not in key and c not in order]
-    packed = F.struct(*[F.col(c) for c in [*order, *rest]])
-    pick = F.min(packed) if smallest else F.max(packed)
-    reduced = df.groupBy(*key).agg(pick.alias("_row"))
-    return reduced.select(
-        *[F.col(c) for c in key], *[F.col(f"_row.{c}").alias(c) for c in [*order, *rest]]
-    ).select(*df.columns)
+    if smallest:
+        ordering = [F.col(c).asc_nulls_first() for c in [*order, *rest]]
+    else:
+        ordering = [F.col(c).desc_nulls_last() for c in [*order, *rest]]
+    w = Window.partitionBy(*key).orderBy(*ordering)
+    return df.withColumn("_pick", F.row_number().over(w)).where(F.col("_pick") == 1).drop("_pick")
 
 
 def first_per_key(df: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
