@@ -27,7 +27,7 @@ def as_of_literal(as_of) -> Column:
 
 
 def as_of_date(as_of) -> Column:
-    """UTC date of the evaluation instant (the reference's CURRENT_DATE)."""
+    """UTC date of the evaluation instant, the "today" of every mart."""
     return F.to_date(as_of_literal(as_of))
 
 

@@ -64,7 +64,7 @@ def market_overview_history(spark: SparkSession, market: DataFrame) -> DataFrame
         F.max(F.when(F.col("coin_id") == "bitcoin", F.col("market_cap"))).alias("_btc_c"),
         F.max(F.when(F.col("coin_id") == "ethereum", F.col("market_cap"))).alias("_eth_c"),
     )
-    # One row per calendar day: the running sums and carried reference coins
+    # One row per calendar day: the running sums and the carried bitcoin and ethereum values
     # are global windows over days, after every reduction.
     days = calendar(spark, first, last).join(per_day, "snapshot_date", "left").join(
         refs, "snapshot_date", "left"

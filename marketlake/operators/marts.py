@@ -1,7 +1,7 @@
 """The eight daily reporting marts.
 
 Each mart is ``mart(rows, as_of, **parameters) -> DataFrame`` with the
-reference defaults.  A lookback keeps rows with ``time >= as_of - N days`` and
+standard lookbacks and limits as defaults.  A lookback keeps rows with ``time >= as_of - N days`` and
 is applied before any window, with no upper bound.  Frames named "7d" or
 "30d" count rows: snapshots in ``coin_summary``, days that have data in the
 others.  Results are rounded half away from zero to each column's scale once,

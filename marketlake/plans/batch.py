@@ -2,7 +2,7 @@
 
 Each function takes a ``SparkSession`` and the folder holding the landed
 Parquet tables (``market_snapshots.parquet``, ``feed_responses.parquet`` ...)
-and returns a DataFrame.  Parameters default to the reference settings;
+and returns a DataFrame.  Parameters default to the standard settings;
 ``as_of`` defaults to the newest record of the job's main table.  Jobs that
 store tables write them to a new warehouse folder under the session's
 ``spark.checkpoint.dir`` unless a ``warehouse`` path is given.
@@ -10,19 +10,9 @@ store tables write them to a new warehouse folder under the session's
 
 from __future__ import annotations
 
-import time
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import (
-    BooleanType,
-    DoubleType,
-    LongType,
-    StringType,
-    StructField,
-    StructType,
-)
+from pyspark.sql.types import StringType, StructField, StructType
 
 from marketlake.functions.columns import as_of_literal, days_before
 from marketlake.operators import clean as clean_ops
@@ -31,14 +21,7 @@ from marketlake.plans import loading
 from marketlake.plans.clock import month_start, newest
 from marketlake.plans.refresh import refresh_marts as refresh_all
 from marketlake.plans.store import Warehouse, fresh_root
-from marketlake.schemas import (
-    API_REQUEST_LOG,
-    CANDLE_COLUMNS,
-    ETL_RUN_LOG,
-    MARKET_COLUMNS,
-    MOVERS,
-    SENTIMENT_COLUMNS,
-)
+from marketlake.schemas import API_REQUEST_LOG, MOVERS
 from marketlake.sources import feeds
 from marketlake.sources.tables import read_landed
 
@@ -616,7 +599,6 @@ def stream_ingest(spark, root, warehouse=None, max_files_per_trigger=None) -> Da
 def stream_marts_refresh(spark, root, warehouse=None, max_files_per_trigger=None) -> DataFrame:
     """Stream landed market rows, refreshing the marts from the earliest day
     each micro-batch touched; returns the refresh log."""
-    from marketlake.plans.refresh import REFRESH_SCHEMA
     from marketlake.sources.tables import table_path
     from marketlake.streaming import ingest
 

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import time
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,7 +20,7 @@ from marketlake.operators import quality
 from marketlake.plans import loading
 from marketlake.plans.refresh import refresh_marts as refresh_all
 from marketlake.plans.store import Warehouse
-from marketlake.schemas import API_REQUEST_LOG, ETL_RUN_LOG, RUN_LOGS
+from marketlake.schemas import ETL_RUN_LOG, RUN_LOGS
 from marketlake.sources import feeds
 
 RESPONSE_ORDER = ["fetched_at", "response_id"]
@@ -205,8 +204,6 @@ def expire_logs(spark: SparkSession, wh: Warehouse, as_of, retention_days: int =
     before the cutoff are dropped by overwriting them empty, the boundary
     month is rewritten with ``time >= cutoff``; later months are untouched.
     """
-    from marketlake.schemas import REQUEST_LOGS
-
     cutoff = days_before(as_of, retention_days)
     out = []
     for table, (time_col, _) in LOG_TABLES.items():

@@ -16,7 +16,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType, TimestampType, DateType
+from pyspark.sql.types import StringType, StructField, StructType, TimestampType
 
 from marketlake.functions.series import first_per_key
 from marketlake.operators import clean, rules

@@ -1,4 +1,4 @@
-"""Cleaning and first-write-wins loads, including the reference's loader intent."""
+"""Cleaning and first-write-wins loads: empty, new, known and partly new batches."""
 
 from __future__ import annotations
 

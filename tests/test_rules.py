@@ -1,4 +1,4 @@
-"""Validation: the reference's validator cases and the NULL-handling rules."""
+"""Validation: rule cases per feed, missing columns, and NULL handling."""
 
 from __future__ import annotations
 
