@@ -88,3 +88,12 @@ def test_upsert_keeps_days_outside_the_new_lookback(spark, data_dir):
                                        as_of2="2024-12-31 00:00:00")
     dates = {r["snapshot_date"].isoformat()[:7] for r in merged.select("snapshot_date").collect()}
     assert "2024-04" in dates and "2024-12" in dates
+
+
+def test_streamed_responses_end_like_one_hourly_run(spark, data_dir):
+    folder = _folder(data_dir)
+    one = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    streamed = {r["table"]: r["rows"] for r in batch.stream_ingest(spark, folder).collect()}
+    batch.hourly_run(spark, folder, warehouse=one)
+    stored = {r["table"]: r["rows"] for r in batch.stored_counts(spark, Warehouse(spark, one)).collect()}
+    assert streamed == stored and stored["processed_market"] > 0
