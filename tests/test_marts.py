@@ -135,3 +135,17 @@ def test_sentiment_vs_price_lags_after_the_join(spark):
         "coin_id string, snapshot_date date, close_price decimal(24,8), ma_7d decimal(24,8)")
     got = [r["btc_daily_change_pct"] for r in reports.sentiment_vs_price(s, p).collect()]
     assert got == [D("10.00"), None, None, None]
+
+
+def test_approximate_daily_coins_within_five_percent(spark, data_dir):
+    from pyspark.sql import functions as F
+
+    from marketlake.operators import quality
+    from marketlake.sources.tables import read_landed
+
+    m = loads.load_market_batch(read_landed(spark, f"{data_dir}/sf0.01", "market_snapshots"))
+    approx = {r["snapshot_date"]: r["coins"] for r in quality.approx_daily_coin_count(m).collect()}
+    exact = {r["d"]: r["n"] for r in m.groupBy(F.to_date("snapshot_time").alias("d"))
+             .agg(F.count_distinct("coin_id").alias("n")).collect()}
+    assert approx.keys() == exact.keys()
+    assert all(abs(approx[d] - exact[d]) <= 0.05 * exact[d] for d in exact)
