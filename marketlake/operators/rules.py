@@ -241,3 +241,42 @@ def check_constraints(tables: Mapping[str, DataFrame]) -> DataFrame:
         part = _constraint_counts(name, tables[name], spec)
         out = part if out is None else out.unionByName(part)
     return out
+
+
+# Constraints of the processed layer, checked on every batch before it is
+# appended; the loaders guarantee them, so a violation means a broken input
+# contract and aborts the write.
+PROCESSED_CONSTRAINTS = {
+    "market": {
+        "not_null": ["coin_id", "symbol", "price", "snapshot_time", "source"],
+        "non_negative": ["price", "market_cap", "volume"],
+        "key": ["coin_id", "snapshot_time", "source"],
+    },
+    "candles": {
+        "not_null": ["symbol", "open", "high", "low", "close", "volume", "timestamp", "source"],
+        "non_negative": ["open", "high", "low", "close", "volume"],
+        "key": ["symbol", "timestamp", "source"],
+    },
+    "sentiment": {
+        "not_null": ["index_value", "classification", "timestamp", "source"],
+        "range": {"index_value": (0, 100)},
+        "key": ["timestamp", "source"],
+    },
+}
+
+
+class ConstraintViolation(ValueError):
+    """A batch would break a constraint of the table it is written to."""
+
+
+def enforce_constraints(df: DataFrame, feed: str) -> None:
+    """Raise ``ConstraintViolation`` naming every violated constraint.
+
+    One aggregate over the batch (plus one grouped count for the key), run
+    before the write, in place of the database's CHECK and UNIQUE clauses.
+    """
+    counts = _constraint_counts(feed, df, PROCESSED_CONSTRAINTS[feed])
+    broken_rows = counts.where(F.col("violations") > 0).collect()
+    if broken_rows:
+        detail = ", ".join(f"{r['constraint']}={r['violations']}" for r in broken_rows)
+        raise ConstraintViolation(f"{feed}: {detail}")

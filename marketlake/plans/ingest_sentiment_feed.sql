@@ -20,7 +20,8 @@ FROM vals
 ),
 valid AS (
     SELECT * FROM parsed
-    WHERE index_value IS NOT NULL AND index_value BETWEEN 0 AND 100 AND "timestamp" IS NOT NULL),
+    WHERE index_value IS NOT NULL AND index_value BETWEEN 0 AND 100 AND "timestamp" IS NOT NULL
+      AND classification IS NOT NULL),
 firsts AS (
     SELECT * FROM (SELECT *, row_number() OVER (
         PARTITION BY "timestamp", source

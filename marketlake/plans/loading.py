@@ -103,7 +103,11 @@ def load_rules(feed: Feed, batch: DataFrame) -> DataFrame:
     def any_key_null():
         return reduce(lambda a, b: a | b, [F.col(c).isNull() for c in feed.key])
 
-    return rules.evaluate(batch, [*rules.RULES[feed.name], ("key_null", any_key_null)])
+    extra = [("key_null", any_key_null)]
+    if feed.name == "sentiment":
+        # The stored label is NOT NULL; a reading without one cannot be stored.
+        extra.append(("classification_null", lambda: F.col("classification").isNull()))
+    return rules.evaluate(batch, [*rules.RULES[feed.name], *extra])
 
 
 def first_writes(valid: DataFrame, feed: Feed, order: list[str]) -> DataFrame:
@@ -140,6 +144,7 @@ def load_feed(
     cleaned = feed.clean(staged.drop(PARTITION), as_of).withColumn(
         PARTITION, partition_value(feed.time_col)
     )
+    rules.enforce_constraints(cleaned, feed.name)
     processed_new = new_rows(cleaned, wh.read(processed_table(feed), processed_schema(feed)), key)
     n_processed = wh.append(
         processed_table(feed), processed_new.select(*processed_schema(feed).fieldNames()), PARTITION

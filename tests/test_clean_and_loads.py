@@ -138,3 +138,15 @@ def test_sentiment_revisions_are_ignored(spark):
     revised = sentiment_row(index_value=10, created_at=ts("2024-06-02 01:00"))
     out = loads.load_sentiment_batch(sentiment(spark, revised, first)).collect()
     assert [r["index_value"] for r in out] == [40]
+
+
+def test_constraints_abort_a_bad_processed_batch(spark):
+    import pytest
+
+    from marketlake.operators import rules
+
+    ok = loads.load_market_batch(two_coins(spark))
+    rules.enforce_constraints(ok, "market")
+    dup = ok.unionByName(ok)
+    with pytest.raises(rules.ConstraintViolation, match="key_unique:key=2"):
+        rules.enforce_constraints(dup, "market")
