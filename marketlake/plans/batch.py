@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from marketlake.functions.columns import as_of_literal, days_before
+from marketlake.session import configure_session
 from marketlake.operators import clean as clean_ops
 from marketlake.operators import history, loads, marts, quality, reports, rules
 from marketlake.plans import loading
@@ -27,10 +28,13 @@ from marketlake.sources.tables import read_landed
 
 
 def _landed(spark: SparkSession, root: str, name: str) -> DataFrame:
+    # Days are UTC days whatever session the caller brings.
+    configure_session(spark)
     return read_landed(spark, root, name)
 
 
 def _warehouse(spark: SparkSession, label: str, warehouse: str | None) -> Warehouse:
+    configure_session(spark)
     return Warehouse(spark, warehouse or fresh_root(spark, label))
 
 
