@@ -149,3 +149,16 @@ def test_approximate_daily_coins_within_five_percent(spark, data_dir):
              .agg(F.count_distinct("coin_id").alias("n")).collect()}
     assert approx.keys() == exact.keys()
     assert all(abs(approx[d] - exact[d]) <= 0.05 * exact[d] for d in exact)
+
+
+def test_volume_spikes_against_hand_computed_days(spark):
+    from marketlake.operators import quality
+
+    # Daily volumes 10, 10, 10, 60, 10: day 4 is 6x the mean of the days before it.
+    vols = {1: "10", 2: "10", 3: "10", 4: "60", 5: "10"}
+    df = rows_for(spark, *[market_row(volume=D(v), snapshot_time=ts(f"2024-05-0{d} 12:00"))
+                           for d, v in vols.items()])
+    got = [(r["snapshot_date"], r["daily_volume"], r["baseline_volume"], r["ratio"])
+           for r in quality.volume_spikes(df).collect()]
+    assert got == [(dt.date(2024, 5, 4), D("60.00"), D("10.00"), D("6.00"))]
+    assert quality.volume_spikes(df, threshold=6.0).count() == 0

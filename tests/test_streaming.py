@@ -82,3 +82,40 @@ def test_request_audit_stream_is_exactly_once(spark, data_dir):
     pq.write_table(t.slice(half), f"{landing}/part-1.parquet")
     ingest.stream_request_audit(spark, landing, wh, checkpoint)
     assert spark.read.parquet(wh.path("api_request_logs")).count() == t.num_rows
+
+
+def test_stream_marts_refresh_logs_and_stores_each_batch(spark, data_dir):
+    from marketlake.operators import marts
+
+    landing = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    wh = Warehouse(spark, tempfile.mkdtemp(prefix="run-", dir="/tmp"))
+    pieces = _pieces(data_dir, "market_snapshots", n=2)
+    for i, piece in enumerate(pieces):
+        pq.write_table(piece, f"{landing}/part-{i}.parquet")
+    folder = f"{data_dir}/sf0.001"
+    sentiment = loads.load_sentiment_batch(read_landed(spark, folder, "sentiment_readings"))
+    run_log = read_landed(spark, folder, "run_logs")
+    ingest.stream_marts_refresh(spark, landing, sentiment, run_log, wh, f"{wh.root}/_checkpoint",
+                                max_files_per_trigger=1)
+    log = spark.read.parquet(wh.path("refresh_log")).collect()
+    assert sorted({r["batch_id"] for r in log}) == [0, 1]
+    assert all(len([r for r in log if r["batch_id"] == b]) == 8 for b in (0, 1))
+    # Days from the last batch's earliest day on hold the summary computed
+    # at that batch's newest arrival over everything stored.
+    since = [r["since"] for r in log if r["batch_id"] == 1][0]
+    import datetime as dt
+
+    import pyarrow.compute as pc
+
+    newest_arrival = pc.max(pieces[1].column("created_at")).as_py().astimezone(dt.timezone.utc)
+    as_of = newest_arrival.strftime("%Y-%m-%d %H:%M:%S.%f")
+    stored = loading.stored_rows(wh, loading.FEEDS["market"])
+    assert rows(stored.collect()) == rows(
+        loads.load_market_batch(read_landed(spark, folder, "market_snapshots")).collect())
+    expected = marts.coin_summary(stored, as_of).where(f"snapshot_date >= '{since}'")
+    summary = wh.read("coin_summary", expected.schema).where(f"snapshot_date >= '{since}'")
+    # Keys of the last refresh hold its values; older keys from the first
+    # batch's wider window are kept, as an upsert keeps them.
+    stored_rows_ = set(rows(summary.collect()))
+    expected_rows = rows(expected.collect())
+    assert expected_rows and all(r in stored_rows_ for r in expected_rows)
