@@ -21,10 +21,8 @@ document; an empty table gives an empty result.
 
 from __future__ import annotations
 
-import heapq
 import math
 from collections.abc import Iterator
-from itertools import groupby
 
 import numpy as np
 import pandas as pd
@@ -34,7 +32,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlake.llm.common import read_table, staged
-from marketlake.llm.components import connected_components
+from marketlake.llm.components import Links, connected_components
 
 SHINGLE_WORDS = 5
 #: Two documents link at this many percent of Jaccard similarity.
@@ -110,15 +108,11 @@ def required_overlap(size: int, percent: int = SIMILARITY_PERCENT) -> int:
     return -(-percent * size // 100)
 
 
-def alike(overlap: int, size: int, other: int, percent: int = SIMILARITY_PERCENT) -> bool:
-    return 100 * overlap >= percent * (size + other - overlap)
-
-
 class OccurrenceIndex:
     """Inverted lists from shingle keys to positions of documents."""
 
     def __init__(self, sets: list[np.ndarray]):
-        self.sizes = [len(s) for s in sets]
+        self.sizes = np.array([len(s) for s in sets], np.int64)
         keys = np.concatenate([np.zeros(0, np.int64), *sets])
         owners = np.repeat(np.arange(len(sets)), self.sizes)
         order = np.lexsort((owners, keys))
@@ -126,48 +120,42 @@ class OccurrenceIndex:
         self._keys, starts = np.unique(keys[order], return_index=True)
         self._bounds = np.append(starts, len(keys))
 
-    def search(self, query: np.ndarray, percent: int = SIMILARITY_PERCENT) -> Iterator[int]:
-        """Positions of all documents that are alike enough to ``query``."""
+    def search(self, query: np.ndarray, percent: int = SIMILARITY_PERCENT) -> np.ndarray:
+        """Positions of all documents that are alike enough to ``query``, a sorted set."""
         at = np.searchsorted(self._keys, query)
-        at = at[at < len(self._keys)]
-        at = at[np.isin(self._keys[at], query)]
-        lists = sorted((self._owners[self._bounds[i] : self._bounds[i + 1]] for i in at), key=len)
+        at = at[np.take(self._keys, at, mode="clip") == query] if len(self._keys) else at[:0]
         needed = required_overlap(len(query), percent)
-        if len(lists) < needed:
-            return
-        n_long = min(needed - 1, int(needed / (SKIP_FACTOR * math.log2(len(lists[-1]) + 1) + 1)))
+        if not len(query) or len(at) < needed:
+            return np.zeros(0, np.int64)
+        lengths = self._bounds[at + 1] - self._bounds[at]
+        by_length = at[np.argsort(lengths, kind="stable")]
+        n_long = min(needed - 1, int(needed / (SKIP_FACTOR * math.log2(lengths.max() + 1) + 1)))
+        lists = [self._owners[self._bounds[i] : self._bounds[i + 1]] for i in by_length]
         short, long = lists[: len(lists) - n_long], lists[len(lists) - n_long :]
-        for owner, hits in groupby(heapq.merge(*(s.tolist() for s in short))):
-            overlap = sum(1 for _ in hits)
-            if overlap < needed - n_long:
-                continue
-            for i, owners in enumerate(long):
-                if overlap + len(long) - i < needed:
-                    break
-                place = np.searchsorted(owners, owner)
-                overlap += place < len(owners) and owners[place] == owner
-            if alike(overlap, len(query), self.sizes[owner], percent):
-                yield owner
+        owners, overlaps = np.unique(np.concatenate(short), return_counts=True)
+        for i, probed in enumerate(long):
+            open_ = overlaps + len(long) - i >= needed
+            owners, overlaps = owners[open_], overlaps[open_]
+            if not len(owners):
+                break
+            place = np.searchsorted(probed, owners)
+            overlaps = overlaps + (np.take(probed, place, mode="clip") == owners)
+        sizes = self.sizes[owners]
+        return owners[100 * overlaps >= percent * (len(query) + sizes - overlaps)]
 
 
 def _search_block(block: pd.DataFrame) -> pd.DataFrame:
     """Links between a block's queries and its documents, as few as connect them."""
     stored, queries = block[~block["query"]], block[block["query"]]
-    index, ids = OccurrenceIndex(list(stored["keys"])), stored["doc_id"].tolist()
-    root: dict[int, int] = {}
-
-    def find(x: int) -> int:
-        while root.setdefault(x, x) != x:
-            root[x] = x = root[root[x]]
-        return x
-
+    index, ids = OccurrenceIndex(list(stored["keys"])), stored["doc_id"].to_numpy()
+    known = Links()
+    for doc_id, head in zip(block["doc_id"].tolist(), block["head"].tolist()):
+        known.join(doc_id, head)
     links = []
     for doc_id, keys in zip(queries["doc_id"].tolist(), queries["keys"]):
-        for owner in index.search(keys):
-            a, b = find(doc_id), find(ids[owner])
-            if a != b:
-                root[max(a, b)] = min(a, b)
-                links.append((doc_id, ids[owner]))
+        for owner in ids[index.search(keys)].tolist():
+            if known.join(doc_id, owner):
+                links.append((doc_id, owner))
     return pd.DataFrame(links, columns=["node", "other"], dtype="int64")
 
 
@@ -187,9 +175,9 @@ def _search_links(sets: DataFrame, unsettled: DataFrame) -> DataFrame:
         mine = F.pmod(F.xxhash64("doc_id"), F.col(own)).alias(own)
         every = F.explode(F.sequence(F.lit(0).cast("long"), F.col(other) - 1)).alias(other)
         spread = side.join(parts, "candidate").withColumn("shared", shared)
-        return spread.select("doc_id", "keys", F.lit(query).alias("query"), "shared",
+        return spread.select("doc_id", "head", "keys", F.lit(query).alias("query"), "shared",
                              F.when(F.col("shared").isNull(), F.col("candidate")).alias("group"), mine, every).select(
-            "doc_id", "keys", "query", "shared", "group", "query_blocks", "stored_blocks")
+            "doc_id", "head", "keys", "query", "shared", "group", "query_blocks", "stored_blocks")
 
     rows = placed(sets, "stored_blocks", "query_blocks", False).union(placed(unsettled, "query_blocks", "stored_blocks", True))
     return rows.groupBy("shared", "group", "query_blocks", "stored_blocks").applyInPandas(
@@ -221,9 +209,11 @@ def document_groups(docs: DataFrame) -> DataFrame:
     compared = staged(sets.where("doc_id != candidate").join(heads, "candidate").select(
         "doc_id", "candidate",
         (100 * overlap >= SIMILARITY_PERCENT * (F.size("keys") + F.size("head") - overlap)).alias("settled")), "compared")
-    unsettled = sets.join(compared.where("not settled").select("doc_id"), "doc_id", "left_semi")
+    loose = compared.where("not settled").select("doc_id", F.lit(True).alias("loose"))
+    known = staged(sets.join(loose, "doc_id", "left").withColumn(
+        "head", F.when(F.col("loose"), F.col("doc_id")).otherwise(F.col("candidate"))), "compared-sets")
     links = compared.where("settled").select(F.col("doc_id").alias("node"), F.col("candidate").alias("other")).union(
-        _search_links(sets, unsettled))
+        _search_links(known.drop("loose"), known.where("loose").drop("loose")))
 
     linked = connected_components(links).select(F.col("node").alias("first"), "component")
     component_of_class = classes.select("set_key", "n_shingles", "first").join(linked, "first", "left").select(
