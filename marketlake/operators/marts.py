@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, IntegerType
 
-from marketlake.functions.columns import as_of_date, day_of, half_up, lookback, wide
+from marketlake.functions.columns import as_of_date, day_of, half_up, lookback, percent, wide
 from marketlake.functions.series import last_per_key, row_frame_aggregates
 
 ORDER = ["snapshot_time", "source"]
@@ -106,7 +106,7 @@ def overview_measures(latest: DataFrame) -> list:
 
 def dominance(cap: str, total: str):
     """A coin's share of the total cap in percent, 2 places; NULL on a zero total."""
-    return half_up(F.try_divide(F.col(cap) * 100, F.col(total)), 6, 2)
+    return percent(F.col(cap), F.col(total)).cast(DecimalType(6, 2))
 
 
 def overview_columns(date_col) -> list:
@@ -181,9 +181,7 @@ def volume_trends(market: DataFrame, as_of, lookback_days: int = 60) -> DataFram
     )
     w = Window.partitionBy("coin_id").orderBy("snapshot_date")
     prev = F.lag("_d").over(w)
-    change = F.when(
-        prev > 0, F.round((F.col("_d") - prev) * 100 / prev, 2).try_cast(DecimalType(10, 4))
-    )
+    change = percent(F.col("_d") - prev, prev).try_cast(DecimalType(10, 4))
     return daily.select(
         "coin_id",
         "snapshot_date",

@@ -24,7 +24,7 @@ from marketlake.plans.refresh import refresh_marts as refresh_all
 from marketlake.plans.store import Warehouse, fresh_root
 from marketlake.schemas import API_REQUEST_LOG, MOVERS
 from marketlake.sources import feeds
-from marketlake.sources.tables import read_landed
+from marketlake.sources.tables import read_landed, table_path
 
 
 def _landed(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -107,8 +107,21 @@ def _batches(spark, root):
     }
 
 
+FEED_TABLES = {"market": "market_snapshots", "candles": "candles", "sentiment": "sentiment_readings"}
+
+
 def require_columns(spark: SparkSession, root: str) -> DataFrame:
-    return rules.require_columns(spark, _batches(spark, root))
+    """Columns that the landed files themselves lack, per feed batch."""
+    return rules.require_columns(
+        spark, {feed: spark.read.parquet(table_path(root, table)) for feed, table in FEED_TABLES.items()})
+
+
+def _feed_batch(spark: SparkSession, root: str, feed_name: str) -> DataFrame:
+    """A landed feed batch; one that lacks a required column is rejected as a whole."""
+    table = FEED_TABLES[feed_name]
+    if missing := rules.missing_columns(spark.read.parquet(table_path(root, table)), feed_name):
+        raise ValueError(f"{table} lacks required columns: {', '.join(missing)}")
+    return _landed(spark, root, table)
 
 
 def validate_market(spark: SparkSession, root: str) -> DataFrame:
@@ -156,9 +169,9 @@ def clean_sentiment(spark: SparkSession, root: str, as_of=None) -> DataFrame:
 
 # Loads --------------------------------------------------------------------
 
-def _load_table(spark, root, table, feed_name, warehouse, label):
+def _load_table(spark, root, feed_name, warehouse, label):
     feed = loading.FEEDS[feed_name]
-    df = _landed(spark, root, table)
+    df = _feed_batch(spark, root, feed_name)
     wh = _warehouse(spark, label, warehouse)
     as_of = newest(df, "created_at")
     loading.load_feed(wh, feed, df, as_of)
@@ -167,22 +180,22 @@ def _load_table(spark, root, table, feed_name, warehouse, label):
 
 def load_market_batch(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
     """Load the whole landed market table as one batch; returns the processed rows."""
-    return _load_table(spark, root, "market_snapshots", "market", warehouse, "load_market_batch")
+    return _load_table(spark, root, "market", warehouse, "load_market_batch")
 
 
 def load_candle_batch(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
-    return _load_table(spark, root, "candles", "candles", warehouse, "load_candle_batch")
+    return _load_table(spark, root, "candles", warehouse, "load_candle_batch")
 
 
 def load_sentiment_batch(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
-    return _load_table(spark, root, "sentiment_readings", "sentiment", warehouse, "load_sentiment_batch")
+    return _load_table(spark, root, "sentiment", warehouse, "load_sentiment_batch")
 
 
-def _incremental(spark, root, table, feed_name, split, warehouse, label):
+def _incremental(spark, root, feed_name, split, warehouse, label):
     """Store the first writes of rows arriving before ``split``, then load the
     rest and return the rows that second load inserted."""
     feed = loading.FEEDS[feed_name]
-    df = _landed(spark, root, table)
+    df = _feed_batch(spark, root, feed_name)
     if split is None:
         split = month_start(newest(df, feed.time_col))
     wh = _warehouse(spark, label, warehouse)
@@ -200,17 +213,17 @@ def _incremental(spark, root, table, feed_name, split, warehouse, label):
 
 
 def incremental_market_load(spark, root, split=None, warehouse=None) -> DataFrame:
-    return _incremental(spark, root, "market_snapshots", "market", split, warehouse,
+    return _incremental(spark, root, "market", split, warehouse,
                         "incremental_market_load")
 
 
 def incremental_candle_load(spark, root, split=None, warehouse=None) -> DataFrame:
-    return _incremental(spark, root, "candles", "candles", split, warehouse,
+    return _incremental(spark, root, "candles", split, warehouse,
                         "incremental_candle_load")
 
 
 def incremental_sentiment_load(spark, root, split=None, warehouse=None) -> DataFrame:
-    return _incremental(spark, root, "sentiment_readings", "sentiment", split, warehouse,
+    return _incremental(spark, root, "sentiment", split, warehouse,
                         "incremental_sentiment_load")
 
 
@@ -442,6 +455,7 @@ def _ingest(spark, root, feed_name, warehouse, label):
     watchlist = _landed(spark, root, "watchlist")
     wh = _warehouse(spark, label, warehouse)
     as_of = newest(responses, "fetched_at")
+    jobs.store_unusable(wh, responses.where(F.col("api_name") == jobs.FEED_APIS[feed_name]), label)
     ok = responses.where(F.col("status") == "success")
     jobs.ingest_feed(wh, feed_name, ok, watchlist, as_of, label)
     return loading.stored_rows(wh, loading.FEEDS[feed_name])
@@ -467,8 +481,8 @@ def refresh_marts(spark, root, as_of=None, warehouse=None) -> DataFrame:
     eight marts at ``as_of``; returns (mart, rows)."""
     as_of = _market_clock(spark, root, as_of)
     wh = _warehouse(spark, "refresh_marts", warehouse)
-    for table, feed in (("market_snapshots", "market"), ("sentiment_readings", "sentiment")):
-        loading.load_feed(wh, loading.FEEDS[feed], _landed(spark, root, table), as_of)
+    for feed in ("market", "sentiment"):
+        loading.load_feed(wh, loading.FEEDS[feed], _feed_batch(spark, root, feed), as_of)
     return refresh_all(
         spark,
         wh,
@@ -521,7 +535,6 @@ def _stream_dirs(spark, label, warehouse):
 
 
 def _stream_load(spark, root, table, feed_name, label, warehouse, max_files_per_trigger):
-    from marketlake.sources.tables import table_path
     from marketlake.streaming import ingest
 
     wh, checkpoint = _stream_dirs(spark, label, warehouse)
@@ -550,7 +563,6 @@ def stream_sentiment_ingest(spark, root, warehouse=None, max_files_per_trigger=N
 
 def stream_request_audit(spark, root, warehouse=None, max_files_per_trigger=None) -> DataFrame:
     """Stream landed responses into the request log; returns the log."""
-    from marketlake.sources.tables import table_path
     from marketlake.streaming import ingest
 
     wh, checkpoint = _stream_dirs(spark, "stream_request_audit", warehouse)
@@ -584,7 +596,6 @@ def stored_counts(spark, wh: Warehouse) -> DataFrame:
 def stream_ingest(spark, root, warehouse=None, max_files_per_trigger=None) -> DataFrame:
     """Stream landed responses through the hourly pipeline; returns the row
     count of every stored table after all available input is consumed."""
-    from marketlake.sources.tables import table_path
     from marketlake.streaming import ingest
 
     wh, checkpoint = _stream_dirs(spark, "stream_ingest", warehouse)
@@ -603,7 +614,6 @@ def stream_ingest(spark, root, warehouse=None, max_files_per_trigger=None) -> Da
 def stream_marts_refresh(spark, root, warehouse=None, max_files_per_trigger=None) -> DataFrame:
     """Stream landed market rows, refreshing the marts from the earliest day
     each micro-batch touched; returns the refresh log."""
-    from marketlake.sources.tables import table_path
     from marketlake.streaming import ingest
 
     wh, checkpoint = _stream_dirs(spark, "stream_marts_refresh", warehouse)

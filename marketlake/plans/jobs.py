@@ -52,13 +52,24 @@ def ingest_feed(
     feed = loading.FEEDS[feed_name]
     rows = _parsed(responses, watchlist)[feed_name]
     batch = rows.select(*feed.columns, "created_at", "fetched_at", "response_id")
-    wh.replace_partition(
+    return loading.load_feed(wh, feed, batch, as_of, order=_order(feed), batch_label=label)
+
+
+FEED_APIS = {"market": "coin_markets", "candles": "klines", "sentiment": "fear_greed"}
+
+
+def store_unusable(wh: Warehouse, responses: DataFrame, label: str) -> int:
+    """Keep every response that yields no rows once, with the reason, under ``label``."""
+    return wh.replace_partition(
         "rejected_responses",
         feeds.quarantine_responses(responses).withColumn("batch", F.lit(label)),
         "batch",
         label,
     )
-    return loading.load_feed(wh, feed, batch, as_of, order=_order(feed), batch_label=label)
+
+
+class FeedsFailed(RuntimeError):
+    """Some feed could not be loaded; the audit rows hold the messages."""
 
 
 RUN_SCHEMA = StructType(
@@ -105,6 +116,7 @@ def hourly_run(
     start=None,
     end=None,
     pipeline_id: str | None = None,
+    raise_on_failure: bool = False,
 ) -> DataFrame:
     """One pipeline run over the responses fetched in ``[start, end)``.
 
@@ -113,7 +125,9 @@ def hourly_run(
     checks quality over the stored market rows, and writes audit rows.  The
     audit tables are partitioned by run id and each run replaces its own
     partition, so repeating a window appends nothing anywhere.  A feed or mart
-    failure is logged and the run continues.
+    failure is logged and the run continues; with ``raise_on_failure`` a feed
+    failure is raised once everything else is stored, so that a caller that
+    tracks progress retries the same responses.
     """
     began = time.time()
     window = feed_responses
@@ -128,6 +142,7 @@ def hourly_run(
         "pipeline_id",
         pipeline_id,
     )
+    store_unusable(wh, window, pipeline_id)
     ok = window.where(F.col("status") == "success")
     results: dict[str, loading.LoadResult] = {}
     errors: dict[str, str] = {}
@@ -136,7 +151,7 @@ def hourly_run(
         try:
             results[name] = ingest_feed(wh, name, ok, watchlist, as_of, f"{pipeline_id}-{name}")
         except Exception as exc:  # a failed feed contributes nothing
-            errors[name] = str(exc)[:2000]
+            errors[name] = str(exc)
             results[name] = loading.LoadResult(0, 0, 0)
     load_seconds = time.time() - stage_started
     raw_total = sum(r.raw for r in results.values())
@@ -152,18 +167,20 @@ def hourly_run(
     try:
         refresh_all(spark, wh, market, sentiment, all_logs, as_of)
     except Exception as exc:
-        mart_status, mart_error = "failed", str(exc)[:2000]
+        mart_status, mart_error = "failed", str(exc)
     mart_seconds = time.time() - stage_started
     passed = quality.quality_report(
         loading.stored_rows(wh, loading.FEEDS["market"], layer="raw"), as_of
     ).first()["passed"]
     seconds = time.time() - began
+    failure = "; ".join(f"{k}: {v}" for k, v in errors.items()) or None
+    loaded = "failed" if errors else "success"
     stages = [
-        ("load_raw", "failed" if errors else "success", raw_total, rejected_total, load_seconds,
-         "; ".join(f"{k}: {v}" for k, v in errors.items()) or None),
-        ("load_processed", "success", processed_total, rejected_total, load_seconds, None),
+        ("load_raw", loaded, raw_total, rejected_total, load_seconds, failure),
+        ("load_processed", loaded, processed_total, rejected_total, load_seconds, failure),
         ("build_analytics", mart_status, 0, 0, mart_seconds, mart_error),
-        ("full_pipeline", "success", processed_total, rejected_total, seconds, None),
+        ("full_pipeline", "failed" if failure or mart_error else "success", processed_total, rejected_total, seconds,
+         failure or mart_error),
     ]
     wh.replace_partition(
         "etl_run_logs",
@@ -171,6 +188,8 @@ def hourly_run(
         "pipeline_id",
         pipeline_id,
     )
+    if errors and raise_on_failure:
+        raise FeedsFailed(failure)
     row = (
         pipeline_id,
         results["market"].raw,

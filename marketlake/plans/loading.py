@@ -3,8 +3,8 @@ new keys to the raw and processed layers.
 
 Stored tables are partitioned by ``event_month`` (the UTC month of the key's
 time column, ``yyyy-MM``).  The month is part of the anti-join key, which is
-exact because it is a function of the key, and lets Spark skip stored
-partitions that cannot match.  Months rather than days keep the file count
+exact because it is a function of the key.  The stored side is filtered by the
+batch's months as literals, so a load reads the keys of those months alone.  Months rather than days keep the file count
 per table modest while still pruning.  Every step is idempotent: reloading a batch appends nothing,
 so a retried micro-batch or rerun cannot duplicate rows.
 """
@@ -139,13 +139,18 @@ def load_feed(
     chosen = first_writes(valid, feed, order).select(*feed.columns, "created_at")
     staged, staged_path = wh.stage(f"{feed.name}-first", chosen.withColumn(PARTITION, partition_value(feed.time_col)))
     key = [*feed.key, PARTITION]
-    raw_new = new_rows(staged, wh.read(raw_table(feed), raw_schema(feed)), key)
+    months = [r[0] for r in staged.select(PARTITION).distinct().collect() if r[0]]  # one per calendar month
+
+    def stored(name: str, schema: StructType) -> DataFrame:
+        return wh.read(name, schema).where(F.col(PARTITION).isin(months))
+
+    raw_new = new_rows(staged, stored(raw_table(feed), raw_schema(feed)), key)
     n_raw = wh.append(raw_table(feed), raw_new.select(*raw_schema(feed).fieldNames()), PARTITION)
     cleaned = feed.clean(staged.drop(PARTITION), as_of).withColumn(
         PARTITION, partition_value(feed.time_col)
     )
     rules.enforce_constraints(cleaned, feed.name)
-    processed_new = new_rows(cleaned, wh.read(processed_table(feed), processed_schema(feed)), key)
+    processed_new = new_rows(cleaned, stored(processed_table(feed), processed_schema(feed)), key)
     n_processed = wh.append(
         processed_table(feed), processed_new.select(*processed_schema(feed).fieldNames()), PARTITION
     )

@@ -13,6 +13,7 @@ import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from marketlake.functions.columns import conform
@@ -164,8 +165,8 @@ class Warehouse:
         staged_fresh, fresh_path = self.stage(f"{name}-fresh", fresh)
         count = int(staged_fresh.count())
         stored = self.read(name, schema)
-        touched = staged_fresh.select(partition_col).distinct()
-        stored = stored.join(touched, partition_col, "left_semi")
+        touched = [r[0] for r in staged_fresh.select(partition_col).distinct().collect()]
+        stored = stored.where(F.col(partition_col).isin(touched))  # only their files are read
         merged = upsert(stored, staged_fresh, key, sticky)
         staged_merge, merge_path = self.stage(f"{name}-merge", merged)
         self.overwrite_partitions(name, staged_merge, partition_col)

@@ -142,7 +142,9 @@ def stream_responses(
 
     Each micro-batch is parsed, validated and loaded against everything
     stored so far, marts are refreshed at the batch's newest fetch time, and
-    audit rows are written under the micro-batch's run id.
+    audit rows are written under the micro-batch's run id.  When a feed fails to
+    load, the stream stops without committing the micro-batch, and a restart
+    loads it again: nothing is skipped, and stored keys add nothing.
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -150,7 +152,8 @@ def stream_responses(
         if as_of is None:
             return
         jobs.hourly_run(
-            spark, wh, batch, watchlist, run_logs, as_of, pipeline_id=f"stream-b{batch_id}"
+            spark, wh, batch, watchlist, run_logs, as_of, pipeline_id=f"stream-b{batch_id}",
+            raise_on_failure=True,
         )
 
     return _run(

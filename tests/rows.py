@@ -17,10 +17,10 @@ def ts(text: str) -> dt.datetime:
 
 def market_row(**kw):
     base = dict(
-        coin_id="bitcoin", symbol="BTC", name="Bitcoin", price=D("45000"),
-        market_cap=D("850000000000"), volume=D("28000000000"), circulating_supply=D("19500000"),
-        price_change_24h=D("2.5"), price_change_7d=D("-1.2"), price_change_30d=D("15.0"),
-        snapshot_time=ts("2024-06-01 12:00"), source="coingecko", created_at=ts("2024-06-01 12:00:05"),
+        coin_id="bitcoin", symbol="BTC", name="Bitcoin", price=D("7.25"),
+        market_cap=D("1600"), volume=D("90.5"), circulating_supply=D("220.6896"),
+        price_change_24h=D("0.31"), price_change_7d=D("4"), price_change_30d=D("-6.75"),
+        snapshot_time=ts("2024-06-01 12:00"), source="market_api", created_at=ts("2024-06-01 12:00:05"),
     )
     base.update(kw)
     return tuple(base[f.name] for f in MARKET_SNAPSHOTS.fields)
@@ -34,17 +34,17 @@ def two_coins(spark):
     return market(
         spark,
         market_row(),
-        market_row(coin_id="ethereum", symbol="ETH", name="Ethereum", price=D("2800"),
-                   market_cap=D("336000000000"), volume=D("14000000000"),
-                   circulating_supply=D("120000000"), price_change_24h=D("-0.8"),
-                   price_change_7d=D("3.1"), price_change_30d=D("8.5")),
+        market_row(coin_id="ethereum", symbol="ETH", name="Ethereum", price=D("0.5"),
+                   market_cap=D("400"), volume=D("33"),
+                   circulating_supply=D("800"), price_change_24h=D("-12"),
+                   price_change_7d=D("0"), price_change_30d=None),
     )
 
 
 def candle_row(**kw):
-    base = dict(symbol="BTCUSDT", open=D("44500"), high=D("45500"), low=D("44200"),
-                close=D("45000"), volume=D("1500"), timestamp=ts("2024-06-01 12:00"),
-                source="binance", created_at=ts("2024-06-01 12:00:05"))
+    base = dict(symbol="BTCUSDT", open=D("7"), high=D("7.5"), low=D("6.5"),
+                close=D("7.25"), volume=D("12"), timestamp=ts("2024-06-01 12:00"),
+                source="exchange_api", created_at=ts("2024-06-01 12:00:05"))
     base.update(kw)
     return tuple(base[f.name] for f in CANDLES.fields)
 
@@ -54,8 +54,8 @@ def candles(spark, *rows):
 
 
 def sentiment_row(**kw):
-    base = dict(index_value=62, classification="Greed", timestamp=ts("2024-06-01 00:00"),
-                source="alternative_me", created_at=ts("2024-06-01 00:00:05"))
+    base = dict(index_value=31, classification="Fear", timestamp=ts("2024-06-01 00:00"),
+                source="mood_index_1", created_at=ts("2024-06-01 00:00:05"))
     base.update(kw)
     return tuple(base[f.name] for f in SENTIMENT_READINGS.fields)
 

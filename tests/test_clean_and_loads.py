@@ -24,10 +24,10 @@ def test_clean_market_projects_and_stamps(spark):
 
 
 def test_clean_market_coerces_text(spark):
-    df = two_coins(spark).withColumn("price", F.lit("45000")).withColumn(
-        "price_change_24h", F.lit("abc"))
+    df = two_coins(spark).withColumn("price", F.lit(" 7.5")).withColumn(
+        "price_change_24h", F.lit("none"))
     row = clean.clean_market(df, AS_OF).first()
-    assert row["price"] == D("45000") and row["price_change_24h"] is None
+    assert row["price"] == D("7.5") and row["price_change_24h"] is None
 
 
 def test_clean_market_drops_missing_price_keeps_missing_volume(spark):
@@ -47,8 +47,8 @@ def test_zoned_text_times_become_utc(spark):
 
 
 def test_clean_sentiment_rounds_text(spark):
-    df = sentiment(spark, sentiment_row()).withColumn("index_value", F.lit("62.7"))
-    assert clean.clean_sentiment(df, AS_OF).first()["index_value"] == 63
+    df = sentiment(spark, sentiment_row()).withColumn("index_value", F.lit("30.5"))
+    assert clean.clean_sentiment(df, AS_OF).first()["index_value"] == 31
 
 
 def test_first_write_wins_within_a_batch(spark):
@@ -71,7 +71,7 @@ def test_stored_keys_are_never_updated(spark, warehouse):
     revised = _load(spark, wh, [market_row(price=D("1"), created_at=ts("2024-06-02 00:00"))], "b")
     assert (revised.raw, revised.processed) == (0, 0)
     stored = loading.stored_rows(wh, loading.FEEDS["market"]).collect()
-    assert [r["price"] for r in stored] == [D("45000")]
+    assert [r["price"] for r in stored] == [D("7.25")]
 
 
 def test_only_new_keys_are_inserted(spark, warehouse):

@@ -20,14 +20,14 @@ def test_unchanged_market_rows_are_valid(spark):
 
 
 def test_each_market_rule_rejects_one_row(spark):
-    for bad in (dict(price=D("-100")), dict(coin_id=None), dict(market_cap=D("-5000"))):
+    for bad in (dict(price=D("-0.00000001")), dict(coin_id=None), dict(market_cap=D("-0.01")), dict(volume=None)):
         df = market(spark, market_row(), market_row(coin_id="ethereum", **bad) if "coin_id" not in bad
                     else market_row(**bad))
         assert split(rules.validate_market(df)) == (1, 1)
 
 
 def test_every_price_negative(spark):
-    df = two_coins(spark).withColumn("price", F.lit(D("-1")).cast("decimal(24,8)"))
+    df = two_coins(spark).withColumn("price", (-F.col("price")).cast("decimal(24,8)"))
     assert split(rules.validate_market(df)) == (0, 2)
 
 
@@ -56,24 +56,24 @@ def test_valid_plus_rejected_equals_input(spark):
 
 def test_candle_rules(spark):
     assert split(rules.validate_candles(candles(spark, candle_row()))) == (1, 0)
-    hl = rules.validate_candles(candles(spark, candle_row(high=D("100"), low=D("200"), close=D("150"))))
+    hl = rules.validate_candles(candles(spark, candle_row(high=D("6.5"), low=D("7.5"))))
     assert hl.first()["failed_rules"] == ["high_below_low", "close_out_of_range"]
-    vol = rules.validate_candles(candles(spark, candle_row(volume=D("-50"))))
+    vol = rules.validate_candles(candles(spark, candle_row(volume=D("-0.0001"))))
     assert vol.first()["failed_rules"] == ["volume_negative"]
-    above = rules.validate_candles(candles(spark, candle_row(close=D("46000"))))
+    above = rules.validate_candles(candles(spark, candle_row(close=D("7.50000001"))))
     assert above.first()["failed_rules"] == ["close_out_of_range"]
-    open_high = rules.validate_candles(candles(spark, candle_row(open=D("99999"))))
+    open_high = rules.validate_candles(candles(spark, candle_row(open=D("8"))))
     assert open_high.first()["is_valid"]
     nulls = rules.validate_candles(candles(spark, candle_row(open=None, close=None)))
     assert nulls.first()["failed_rules"] == ["open_null", "close_null"]
 
 
 def test_sentiment_range_is_inclusive(spark):
-    df = sentiment(spark, *[sentiment_row(index_value=v, source=str(v)) for v in (0, 62, 100, 150, -5)],
+    df = sentiment(spark, *[sentiment_row(index_value=v, source=str(v)) for v in (0, 100, 101, -1)],
                    sentiment_row(index_value=None, source="n"))
     got = {r["source"]: r["failed_rules"] for r in rules.validate_sentiment(df).collect()}
-    assert got == {"0": [], "62": [], "100": [], "150": ["index_out_of_range"],
-                   "-5": ["index_out_of_range"], "n": ["index_null"]}
+    assert got == {"0": [], "100": [], "101": ["index_out_of_range"],
+                   "-1": ["index_out_of_range"], "n": ["index_null"]}
 
 
 def test_require_columns(spark):
@@ -106,7 +106,7 @@ def test_validation_report_counts(spark):
     m = market(spark, market_row(price=None), market_row(coin_id="a", price=D("-1"), volume=D("-1")),
                market_row(coin_id="b", price_change_24h=D("70")))
     c = candles(spark, candle_row())
-    s = sentiment(spark, sentiment_row(index_value=150))
+    s = sentiment(spark, sentiment_row(index_value=101))
     got = {(r["batch"], r["rule"]): (r["severity"], r["rows"])
            for r in rules.validation_report(m, c, s).collect()}
     assert got == {
