@@ -23,6 +23,7 @@ from __future__ import annotations
 import os
 import re
 from collections.abc import Callable, Iterator
+from functools import lru_cache
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -133,8 +134,9 @@ class TokenCounter:
         return total.tokens + self._whole(total.head) + self._whole(total.tail or "")
 
 
+@lru_cache(maxsize=1)
 def open_counter(path: str) -> TokenCounter:
-    """The transducer of a sentencepiece model file."""
+    """The transducer of a sentencepiece model file; the tasks of one worker share it."""
     import sentencepiece
 
     model = sentencepiece.SentencePieceProcessor(model_file=path)

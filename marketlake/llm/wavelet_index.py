@@ -19,6 +19,7 @@ import os
 import struct
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -36,7 +37,7 @@ SHARD_TOKENS = 1 << 21
 #: Bits between two entries of a plane's rank directory.
 BLOCK_BITS = 4096
 #: Words whose ids a worker remembers.
-MAX_WORDS = 500_000
+MAX_WORDS = 1_000_000
 
 SHARDS = "part int, shard int, n_tokens long, doc_ids array<long>, lengths array<long>, matrix binary"
 
@@ -174,12 +175,18 @@ class WordEncoder:
         return b"".join(map(known.__getitem__, words))
 
 
+@lru_cache(maxsize=1)
+def open_encoder(path: str) -> WordEncoder:
+    """The encoder of a tokenizer file; the tasks of one worker share its words."""
+    return WordEncoder(path)
+
+
 def write_index(docs: DataFrame, path: str, tokenizer_path: str, shard_tokens: int = SHARD_TOKENS) -> None:
     """Encode every text of ``docs`` (doc_id, text) and store the shards under ``path``."""
     end = struct.pack("<I", END_ID)
 
     def shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, part, number = WordEncoder(tokenizer_path), TaskContext.get().partitionId(), 0
+        encoder, part, number = open_encoder(tokenizer_path), TaskContext.get().partitionId(), 0
         doc_ids: list[int | None] = []
         texts: list[bytes] = []
 
