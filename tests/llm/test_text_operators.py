@@ -196,3 +196,24 @@ def test_language_model_counts_and_compresses(documents):
     slot_sharding.shard_positions, context_mixing.score_documents])
 def test_empty_tables_give_empty_results(documents, run):
     assert run(documents(["x"]).limit(0)).count() == 0
+
+
+def test_rare_words_rule_out_no_window_with_enough_of_an_item():
+    rng = random.Random(12)
+    encoded = lambda n, size: [w.encode() for w in words(rng, n, size)]
+    items = [encoded(rng.randrange(8, 60), size) for size in (5, 30, 300) for _ in range(8)]
+    weights = {w: i for i, w in enumerate(sorted({w for item in items for w in item}))}
+    windows = benchmark_leaks.Windows(weights, np.random.default_rng(3).random(len(weights)))
+    rare, step, held, ruled_out = benchmark_leaks.RareWords(items, windows, 0.6), benchmark_leaks.STEP_WORDS, 0, 0
+    for item in items:
+        kept = [w for w in item if rng.random() < 0.75]
+        text = encoded(rng.randrange(90), 400) + kept + encoded(rng.randrange(90), 400)
+        places, numbers = (a.ravel() for a in np.indices((-(-len(text) // step), len(items))))
+        possible = rare.around(windows.known(text), places, numbers)
+        for place, number, passed in zip(places.tolist(), numbers.tolist(), possible):
+            wanted = items[number]
+            passage = text[max(0, place * step - len(wanted)) : (place + 2) * step + len(wanted)]
+            enough = benchmark_leaks.common_subsequence(wanted, passage) >= 0.6 * len(wanted)
+            assert passed or not enough
+            held, ruled_out = held + enough, ruled_out + (not passed)
+    assert held and ruled_out
