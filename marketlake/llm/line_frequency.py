@@ -1,9 +1,11 @@
 """Quality rules, with a rule on lines that recur across a host's documents.
 
 Every line is normalised (ASCII lower case, digits as 0, single spaces) and
-hashed together with its host.  A line that more than ``max_documents``
-different texts of one host hold is boilerplate: it is removed from all of
-them but the one with the smallest id, so nothing vanishes from the corpus.
+hashed together with its host.  A line that more than ``max_share`` of a host's
+different texts hold, and more than ``max_documents`` of them, is boilerplate:
+it is removed from all of them but the one with the smallest id, so nothing
+vanishes from the corpus.  As the limit is a share, it means the same for small
+and large hosts; the fixed number only protects hosts with few texts.
 A document left with less than ``min_kept_share`` of its words is rejected.
 
 Repeated texts count once, so a page copied a thousand times does not turn its
@@ -31,7 +33,9 @@ MIN_WORDS = 20
 #: Most percent of the words that may lie in repeated windows.
 MAX_REPEATED_PERCENT = 30
 WINDOW_WORDS = 8
-MAX_DOCUMENTS = 100
+#: A line may stand in this share of a host's different texts, and in so many texts of any host.
+MAX_SHARE = 0.01
+MAX_DOCUMENTS = 3
 MIN_KEPT_SHARE = 0.3
 SYMBOLS = b"#*$%&|<>"
 
@@ -40,7 +44,7 @@ _NOT_WORD_STARTS = ASCII_SPACE + bytes(range(0x80, 0xC0))  # white space and UTF
 _MIX = np.array([pow(0x9E3779B97F4A7C15, i + 1, 1 << 64) for i in range(WINDOW_WORDS)], dtype=np.uint64)
 
 STATISTICS = ("doc_id long, n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, "
-              "text_key long, line_keys array<long>, line_words array<int>")
+              "text_key long, host_key long, line_keys array<long>, line_words array<int>")
 
 
 def repeated_words(words: list[bytes], window: int = WINDOW_WORDS) -> int:
@@ -91,14 +95,15 @@ def _signed(values) -> pa.Array:
 
 def _statistics(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        rows = [text_statistics(text or b"", host or b"\xff")
-                for text, host in zip(batch["text"].to_pylist(), batch["host"].to_pylist())]
+        hosts = [host or b"\xff" for host in batch["host"].to_pylist()]
+        rows = [text_statistics(text or b"", host) for text, host in zip(batch["text"].to_pylist(), hosts)]
         offsets = np.concatenate([[0], np.cumsum([len(r[6]) for r in rows], dtype=np.int64)]).astype(np.int32)
         counts = [pa.array([r[i] for r in rows], pa.int64()) for i in range(5)]
         keys = pa.ListArray.from_arrays(offsets, _signed(k for r in rows for k in r[6]))
         words = pa.ListArray.from_arrays(offsets, pa.array([n for r in rows for n in r[6].values()], pa.int32()))
         yield pa.RecordBatch.from_arrays(
-            [batch["doc_id"].cast(pa.int64()), *counts, _signed(r[5] for r in rows), keys, words],
+            [batch["doc_id"].cast(pa.int64()), *counts, _signed(r[5] for r in rows),
+             _signed(map(xxhash.xxh64_intdigest, hosts)), keys, words],
             names=[c.split()[0] for c in STATISTICS.split(", ")])
 
 
@@ -108,30 +113,41 @@ def document_statistics(docs: DataFrame, host: str = "source") -> DataFrame:
                        F.col(host).cast("string").cast("binary").alias("host")).mapInArrow(_statistics, STATISTICS)
 
 
-def common_lines(statistics: DataFrame, max_documents: int = MAX_DOCUMENTS) -> DataFrame:
+def host_limits(statistics: DataFrame, max_documents: int, max_share: float) -> DataFrame:
+    """Hosts with so many different texts that ``max_share`` of them exceeds ``max_documents`` (host_key, limit)."""
+    texts = statistics.groupBy("host_key").agg(F.countDistinct("text_key").alias("texts"))
+    return texts.select("host_key", (F.col("texts") * max_share).alias("limit")).where(F.col("limit") > max_documents)
+
+
+def common_lines(statistics: DataFrame, max_documents: int = MAX_DOCUMENTS, max_share: float = MAX_SHARE) -> DataFrame:
     """One row per document and boilerplate line to remove from it (doc_id, line_key, words).
 
     Plain counts, which combine before the shuffle, leave few lines; only for
     these are the different texts counted.
     """
-    lines = statistics.select("doc_id", "text_key", F.explode(F.arrays_zip("line_keys", "line_words")).alias("line")).select(
-        "doc_id", "text_key", F.col("line.line_keys").alias("line_key"), F.col("line.line_words").alias("words"))
-    frequent = lines.groupBy("line_key").count().where(F.col("count") > max_documents).select("line_key")
-    held = staged(lines.join(frequent, "line_key"), "frequent-lines")
-    above = (held.groupBy("line_key").agg(F.countDistinct("text_key").alias("texts"), F.min("doc_id").alias("first"))
-             .where(F.col("texts") > max_documents).select("line_key", "first"))
+    lines = statistics.select("doc_id", "text_key", "host_key", F.explode(F.arrays_zip("line_keys", "line_words")).alias("line"))
+    lines = lines.select("doc_id", "text_key", "host_key", F.col("line.line_keys").alias("line_key"),
+                         F.col("line.line_words").alias("words"))
+    limits = staged(host_limits(statistics, max_documents, max_share), "host-limits")
+    frequent = staged(
+        lines.groupBy("line_key", "host_key").count().where(F.col("count") > max_documents).join(limits, "host_key", "left")
+        .withColumn("limit", F.coalesce("limit", F.lit(float(max_documents)))).where(F.col("count") > F.col("limit"))
+        .select("line_key", "limit"), "frequent-keys")
+    held = staged(lines.drop("host_key").join(frequent, "line_key"), "frequent-lines")
+    above = (held.groupBy("line_key", "limit").agg(F.countDistinct("text_key").alias("texts"), F.min("doc_id").alias("first"))
+             .where(F.col("texts") > F.col("limit")).select("line_key", "first"))
     return held.join(above, "line_key").where("doc_id != first").select("doc_id", "line_key", "words")
 
 
 def quality_verdicts(docs: DataFrame, host: str = "source", max_documents: int = MAX_DOCUMENTS,
-                     min_kept_share: float = MIN_KEPT_SHARE) -> tuple[DataFrame, DataFrame]:
+                     max_share: float = MAX_SHARE, min_kept_share: float = MIN_KEPT_SHARE) -> tuple[DataFrame, DataFrame]:
     """Counts and verdict per document, and the lines to remove (as ``common_lines``)."""
     statistics = staged(document_statistics(docs, host), "text-statistics")
-    removed = staged(common_lines(statistics, max_documents), "removed-lines")
+    removed = staged(common_lines(statistics, max_documents, max_share), "removed-lines")
     words = removed.groupBy("doc_id").agg(F.sum("words").alias("removed_words"))
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))
     verdicts = (
-        statistics.drop("text_key", "line_keys", "line_words").join(words, "doc_id", "left")
+        statistics.drop("text_key", "host_key", "line_keys", "line_words").join(words, "doc_id", "left")
         .withColumn("removed_words", F.coalesce("removed_words", F.lit(0)).cast("long"))
         .withColumn("base_failed", failed)
         .withColumn("kept", ~failed & (F.col("n_words") - F.col("removed_words") >= min_kept_share * F.col("n_words")))

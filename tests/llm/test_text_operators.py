@@ -60,6 +60,14 @@ def test_boilerplate_leaves_all_documents_but_one(documents):
     assert cleaned[1]["n_chars"] == len(own[1])
 
 
+@pytest.mark.parametrize("size", [40, 400, 2000])
+def test_lines_in_a_tenth_of_a_hosts_texts_are_removed_at_any_size(documents, size):
+    own = [" ".join(f"{i}x{j}".translate(str.maketrans("0123456789", "abcdefghij")) for j in range(25)) for i in range(size)]
+    texts = [f"{o}\nSubscribe to our letter" if i % 10 == 0 else o for i, o in enumerate(own)]
+    cleaned = {r["doc_id"]: r["text"] for r in line_frequency.clean_documents(documents(texts)).collect()}
+    assert cleaned == {i: texts[0] if i == 0 else o for i, o in enumerate(own)}
+
+
 def test_groups_equal_those_of_all_pairs(documents):
     rng = random.Random(2)
     texts = [*ODD, "one", None]
