@@ -31,6 +31,11 @@ def staged(df: DataFrame, label: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def row_key(*more: str) -> Column:
+    """Tells rows apart by id and text, so that ids may be NULL or repeated; equal rows share a key."""
+    return F.xxhash64("doc_id", "text", *more)
+
+
 def word_count(text: Column) -> Column:
     """Number of words of a text as a long; NULL texts have none."""
     return F.coalesce(F.regexp_count(text, F.lit(WORD_PATTERN)), F.lit(0)).cast("long")

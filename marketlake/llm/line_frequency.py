@@ -13,7 +13,8 @@ own lines into boilerplate.
 
 Defined cases: NULL and empty texts have no words and fail the base rules;
 lines without words are ignored; a NULL host is a host of its own; an empty
-table gives an empty result.  Column names of the input other than those given
+table gives an empty result.  Ids may be NULL or repeated: each row is judged by
+its own text, equal rows alike, and NULL counts as the largest id.  Column names of the input other than those given
 as arguments are never read.
 """
 
@@ -27,7 +28,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlake.llm.common import ASCII_SPACE, read_table, staged
+from marketlake.llm.common import ASCII_SPACE, read_table, row_key, staged
 
 MIN_WORDS = 20
 #: Most percent of the words that may lie in repeated windows.
@@ -43,7 +44,7 @@ _NORMAL = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ123456789", b"abcdefghijkl
 _NOT_WORD_STARTS = ASCII_SPACE + bytes(range(0x80, 0xC0))  # white space and UTF-8 continuation bytes
 _MIX = np.array([pow(0x9E3779B97F4A7C15, i + 1, 1 << 64) for i in range(WINDOW_WORDS)], dtype=np.uint64)
 
-STATISTICS = ("doc_id long, n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, "
+STATISTICS = ("row_key long, doc_id long, n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, "
               "text_key long, host_key long, line_keys array<long>, line_words array<int>")
 
 
@@ -71,7 +72,7 @@ def line_key(words: list[bytes], host: bytes) -> int:
 
 
 def text_statistics(text: bytes, host: bytes) -> tuple:
-    """The figures of one text in the order of ``STATISTICS``, without its id."""
+    """The figures of one text in the order of ``STATISTICS``, without its key and id."""
     words = text.split()
     lines = [(line, parts) for line in text.split(b"\n") if (parts := line.split())]
     keys: dict[int, int] = {}
@@ -102,14 +103,14 @@ def _statistics(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         keys = pa.ListArray.from_arrays(offsets, _signed(k for r in rows for k in r[6]))
         words = pa.ListArray.from_arrays(offsets, pa.array([n for r in rows for n in r[6].values()], pa.int32()))
         yield pa.RecordBatch.from_arrays(
-            [batch["doc_id"].cast(pa.int64()), *counts, _signed(r[5] for r in rows),
+            [batch["row_key"], batch["doc_id"].cast(pa.int64()), *counts, _signed(r[5] for r in rows),
              _signed(map(xxhash.xxh64_intdigest, hosts)), keys, words],
             names=[c.split()[0] for c in STATISTICS.split(", ")])
 
 
 def document_statistics(docs: DataFrame, host: str = "source") -> DataFrame:
     """Counts of every text (doc_id, text, host column) and the keys of its lines."""
-    return docs.select("doc_id", F.col("text").cast("binary").alias("text"),
+    return docs.select(row_key(host).alias("row_key"), "doc_id", F.col("text").cast("binary").alias("text"),
                        F.col(host).cast("string").cast("binary").alias("host")).mapInArrow(_statistics, STATISTICS)
 
 
@@ -120,13 +121,14 @@ def host_limits(statistics: DataFrame, max_documents: int, max_share: float) ->
 
 
 def common_lines(statistics: DataFrame, max_documents: int = MAX_DOCUMENTS, max_share: float = MAX_SHARE) -> DataFrame:
-    """One row per document and boilerplate line to remove from it (doc_id, line_key, words).
+    """One row per different document and boilerplate line to remove from it (row_key, line_key, words).
 
     Plain counts, which combine before the shuffle, leave few lines; only for
     these are the different texts counted.
     """
-    lines = statistics.select("doc_id", "text_key", "host_key", F.explode(F.arrays_zip("line_keys", "line_words")).alias("line"))
-    lines = lines.select("doc_id", "text_key", "host_key", F.col("line.line_keys").alias("line_key"),
+    place = F.struct(F.col("doc_id").isNull().alias("no_id"), F.coalesce("doc_id", F.lit(0)).alias("id"), "row_key").alias("place")
+    lines = statistics.select(place, "text_key", "host_key", F.explode(F.arrays_zip("line_keys", "line_words")).alias("line"))
+    lines = lines.select("place", "text_key", "host_key", F.col("line.line_keys").alias("line_key"),
                          F.col("line.line_words").alias("words"))
     limits = staged(host_limits(statistics, max_documents, max_share), "host-limits")
     frequent = staged(
@@ -134,20 +136,20 @@ def common_lines(statistics: DataFrame, max_documents: int = MAX_DOCUMENTS, max_
         .withColumn("limit", F.coalesce("limit", F.lit(float(max_documents)))).where(F.col("count") > F.col("limit"))
         .select("line_key", "limit"), "frequent-keys")
     held = staged(lines.drop("host_key").join(frequent, "line_key"), "frequent-lines")
-    above = (held.groupBy("line_key", "limit").agg(F.countDistinct("text_key").alias("texts"), F.min("doc_id").alias("first"))
+    above = (held.groupBy("line_key", "limit").agg(F.countDistinct("text_key").alias("texts"), F.min("place").alias("first"))
              .where(F.col("texts") > F.col("limit")).select("line_key", "first"))
-    return held.join(above, "line_key").where("doc_id != first").select("doc_id", "line_key", "words")
+    return held.join(above, "line_key").where("place != first").select("place.row_key", "line_key", "words").distinct()
 
 
 def quality_verdicts(docs: DataFrame, host: str = "source", max_documents: int = MAX_DOCUMENTS,
                      max_share: float = MAX_SHARE, min_kept_share: float = MIN_KEPT_SHARE) -> tuple[DataFrame, DataFrame]:
-    """Counts and verdict per document, and the lines to remove (as ``common_lines``)."""
+    """Counts and verdict per row, and the lines to remove (as ``common_lines``)."""
     statistics = staged(document_statistics(docs, host), "text-statistics")
     removed = staged(common_lines(statistics, max_documents, max_share), "removed-lines")
-    words = removed.groupBy("doc_id").agg(F.sum("words").alias("removed_words"))
+    words = removed.groupBy("row_key").agg(F.sum("words").alias("removed_words"))
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))
     verdicts = (
-        statistics.drop("text_key", "host_key", "line_keys", "line_words").join(words, "doc_id", "left")
+        statistics.drop("text_key", "host_key", "line_keys", "line_words").join(words, "row_key", "left")
         .withColumn("removed_words", F.coalesce("removed_words", F.lit(0)).cast("long"))
         .withColumn("base_failed", failed)
         .withColumn("kept", ~failed & (F.col("n_words") - F.col("removed_words") >= min_kept_share * F.col("n_words")))
@@ -171,13 +173,12 @@ def _without_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 def clean_documents(docs: DataFrame, host: str = "source", **limits) -> DataFrame:
     """The kept rows of ``docs`` without their boilerplate lines; ``n_chars`` follows the text if present."""
     verdicts, removed = quality_verdicts(docs, host, **limits)
-    kept = (verdicts.where("kept").select("doc_id")
-            .join(removed.groupBy("doc_id").agg(F.collect_list("line_key").alias("gone")), "doc_id", "left")
-            .withColumnRenamed("doc_id", "kept_id").distinct())
+    kept = verdicts.where("kept").select("row_key").distinct().join(
+        removed.groupBy("row_key").agg(F.collect_list("line_key").alias("gone")), "row_key", "left")
     others = [c for c in docs.columns if c != "text"]
     rows = docs.select(F.struct(*others).alias("row"), F.col("text").cast("binary").alias("text"),
-                       F.col(host).cast("string").cast("binary").alias("host"), F.col("doc_id").alias("kept_id"))
-    cleaned = rows.join(kept, "kept_id").select("row", "text", "host", "gone")
+                       F.col(host).cast("string").cast("binary").alias("host"), row_key(host).alias("row_key"))
+    cleaned = rows.join(kept, "row_key").select("row", "text", "host", "gone")
     schema = f"row {rows.schema['row'].dataType.simpleString()}, text string"
     out = cleaned.mapInArrow(_without_lines, schema).select("row.*", "text")
     if "n_chars" in docs.columns:
@@ -188,4 +189,4 @@ def clean_documents(docs: DataFrame, host: str = "source", **limits) -> DataFram
 def judge_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Quality counts and verdicts of the whole ``documents`` table."""
     verdicts, _ = quality_verdicts(read_table(spark, folder, "documents"))
-    return verdicts
+    return verdicts.drop("row_key")

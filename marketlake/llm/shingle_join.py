@@ -31,7 +31,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlake.llm.common import read_table, staged
+from marketlake.llm.common import read_table, row_key, staged
 from marketlake.llm.components import Links, connected_components
 
 SHINGLE_WORDS = 5
@@ -223,9 +223,17 @@ def document_groups(docs: DataFrame) -> DataFrame:
 
 
 def distinct_documents(docs: DataFrame) -> DataFrame:
-    """The rows of ``docs`` without near copies: the document with the least id of each group stays."""
-    kept = document_groups(docs).where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(*docs.columns)
+    """The rows of ``docs`` without near copies: the document with the least id of each group stays.
+
+    Different texts are different documents here, also when their ids are equal
+    or NULL.  NULL counts as the largest id, and of equal rows one stays.
+    """
+    keyed = docs.withColumn("row_key", row_key())
+    ids = keyed.select("row_key", F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "row_key").alias("place")).distinct()
+    groups = document_groups(keyed.select(F.col("row_key").alias("doc_id"), "text")).distinct()
+    kept = (ids.join(groups.withColumnRenamed("doc_id", "row_key"), "row_key").groupBy("component_id")
+            .agg(F.min("place").alias("place")).select("place.row_key"))
+    return keyed.join(kept, "row_key", "left_semi").dropDuplicates(["row_key"]).select(*docs.columns)
 
 
 def group_documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -68,6 +68,21 @@ def test_lines_in_a_tenth_of_a_hosts_texts_are_removed_at_any_size(documents, si
     assert cleaned == {i: texts[0] if i == 0 else o for i, o in enumerate(own)}
 
 
+def test_repeated_and_missing_ids_lose_no_text(documents):
+    own = [" ".join(chr(97 + i) + chr(97 + j) for j in range(25)) for i in range(14)]
+    texts = [f"{o}\nSubscribe to our letter" for o in own[:6]] + own[6:]
+    ids = F.when(F.col("doc_id") < 5, F.col("doc_id")).when(F.col("doc_id") < 9, F.lit(5))  # the others are NULL
+    docs = documents(texts).withColumn("doc_id", ids)
+    copies = F.when(F.col("doc_id") == 1, 24).when(F.col("doc_id").isNull(), 2).otherwise(1)
+    docs = docs.withColumn("copy", F.explode(F.sequence(F.lit(1), copies))).drop("copy")
+    verdicts = line_frequency.quality_verdicts(docs)[0].where("doc_id = 1").select("removed_words", "kept").collect()
+    assert [tuple(v) for v in verdicts] == [(4, True)] * 24
+    cleaned = line_frequency.clean_documents(docs)
+    left = [texts[0], *own[1:]]
+    assert Counter(r["text"] for r in cleaned.collect()) == {t: 24 if i == 1 else 2 if i > 8 else 1 for i, t in enumerate(left)}
+    assert sorted(r["text"] for r in shingle_join.distinct_documents(cleaned).collect()) == sorted(left)
+
+
 def test_groups_equal_those_of_all_pairs(documents):
     rng = random.Random(2)
     texts = [*ODD, "one", None]
