@@ -39,8 +39,6 @@ FOLDS = 5
 DISCOUNT = 0.75
 #: An expression speaks from this many contexts on.
 MIN_CONTEXTS = 3
-#: Contexts are told apart by so many hash values; common expressions reach all in both classes.
-CONTEXT_BITS = 64
 #: Log-likelihood ratios nearer to 0 are silent.
 SILENT = 3.0
 PREFIX_BYTES = 5
@@ -100,16 +98,16 @@ def fit_curve(evidence: np.ndarray, toxic: np.ndarray) -> tuple[float, float, fl
 
 
 def _context_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Expressions of every text with the bit of their context."""
+    """Expressions of every text with their contexts."""
     for batch in batches:
         levels = [expressions(t) for t in batch["text"].to_pylist()]
         contexts = [np.stack([_before(_before(e[1])), _before(e[1]), _before(e[1])]) for e in levels]
         sizes = [e.size for e in levels]
         flags = [pa.array(np.repeat(batch[c].to_numpy(zero_copy_only=False), sizes)) for c in ("tuning", "toxic")]
         keys = np.concatenate([np.zeros(0, np.uint64), *(e.ravel() for e in levels)])
-        bits = np.concatenate([np.zeros(0, np.uint64), *(c.ravel() for c in contexts)]) % np.uint64(CONTEXT_BITS)
+        before = np.concatenate([np.zeros(0, np.uint64), *(c.ravel() for c in contexts)])
         yield pa.RecordBatch.from_arrays(
-            [*flags, pa.array(keys.view(np.int64)), pa.array((np.uint64(1) << bits).view(np.int64))],
+            [*flags, pa.array(keys.view(np.int64)), pa.array(before.view(np.int64))],
             names=["tuning", "toxic", "key", "context"])
 
 
@@ -121,13 +119,14 @@ def fit(labelled: DataFrame) -> tuple[ClassModels | None, tuple[float, float, fl
     total, toxic = rows.agg(F.count("*"), F.coalesce(F.sum("toxic"), F.lit(0))).first()
     if toxic in (0, total):
         return None, (1.0, 0.0, 30.0 if toxic else -30.0)
-    def contexts(toxic: int, tuning: bool):
-        used = (F.col("toxic") == toxic) & (F.lit(tuning) | (F.col("tuning") == 0))
-        return F.bit_count(F.coalesce(F.bit_or(F.when(used, F.col("context"))), F.lit(0).cast("long")))
 
-    counts = (rows.mapInArrow(_context_rows, "tuning int, toxic int, key long, context long").groupBy("key")
-              .agg(contexts(0, False).alias("ordinary"), contexts(1, False).alias("toxic"),
-                   contexts(0, True).alias("all_ordinary"), contexts(1, True).alias("all_toxic"))
+    def contexts(toxic: int, tuning: int):
+        return F.count(F.when((F.col("toxic") == toxic) & (F.col("tuning") <= tuning), 1))
+
+    counts = (rows.mapInArrow(_context_rows, "tuning int, toxic int, key long, context long")
+              .groupBy("key", "context", "toxic").agg(F.min("tuning").alias("tuning")).groupBy("key")
+              .agg(contexts(0, 0).alias("ordinary"), contexts(1, 0).alias("toxic"),
+                   contexts(0, 1).alias("all_ordinary"), contexts(1, 1).alias("all_toxic"))
               .where(F.col("all_ordinary") + F.col("all_toxic") >= MIN_CONTEXTS).toPandas())
     keys = counts["key"].to_numpy().view(np.uint64)
     ordinary, toxic_n = counts["ordinary"].to_numpy(), counts["toxic"].to_numpy()

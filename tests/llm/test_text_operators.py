@@ -186,6 +186,16 @@ def test_toxic_texts_are_told_apart(documents):
     assert all(0 <= r["score"] < 0.5 for r in got[60:])
 
 
+def test_words_common_to_both_classes_are_no_evidence_when_toxic_texts_are_rare(documents):
+    rng = random.Random(8)
+    common = ["and", "but", "for", "not", "the", "was", "who", "you"]
+    texts = [" ".join(rng.choice(common) if rng.random() < 0.5 else f"{rng.randrange(20000)}w" for _ in range(60))
+             for _ in range(2010)]
+    models, _ = toxic_language.fit(documents(texts).withColumn("toxic", (F.col("doc_id") % 201 == 0).cast("int")))
+    ratio = dict(zip(models.keys.tolist(), models.ratio.tolist()))
+    assert all(abs(ratio[int(toxic_language.expressions(w.encode())[1, 0])]) < 1 for w in common)
+
+
 def test_articles_are_extracted_whole(spark):
     page = ("<html><head><title>T</title><script>var a='</p>';</script></head><body><nav><a href='/'>Home</a></nav>"
             "<{tag}><h1>Title {n}</h1><p>First &amp; <b>best</b>\n part {n}.<p>Second part {n}.</{tag}>"
