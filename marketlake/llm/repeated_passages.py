@@ -322,7 +322,8 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH, bucket_bytes: int = BU
     marked = cut.where("not hot").select("anchor", "segment", "n", "text", bucket).groupBy("bucket").applyInArrow(
         lambda table: _mark_bucket(table, length), MARKED)
     marked = marked.where(F.size("spans") > 0).unionByName(_count_windows(cut.where("hot"), length))
-    marked = marked.dropDuplicates(["anchor", "segment"])  # equal rows give equal segments
+    # Equal rows give equal segments.  Stored, the marks are a plain side of the join, whose hot keys Spark can then split.
+    marked = staged(marked.dropDuplicates(["anchor", "segment"]), "passage-marks")
     placed = found.join(marked, ["anchor", "segment"]).select(
         "row", F.transform("spans", lambda s: F.struct((s["start"] + F.col("start")).alias("start"),
                                                        (s["end"] + F.col("start")).alias("end"))).alias("spans"))
