@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator, Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,6 +14,8 @@ WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 ASCII_SPACE = b" \t\n\x0b\x0c\r"
 #: Texts sent to a Python worker at once; bounds its memory with long texts.
 ROWS_PER_BATCH = 1000
+#: Characters of the texts that a worker takes apart at once.
+GROUP_CHARS = 1 << 22
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -31,6 +35,18 @@ def staged(df: DataFrame, label: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def text_groups(texts: Sequence[str | None]) -> Iterator[tuple[int, int]]:
+    """Stretches (start, end) of a batch's texts, each of limited size unless a single text is larger."""
+    start = size = 0
+    for i, text in enumerate(texts):
+        if size and size + len(text or "") > GROUP_CHARS:
+            yield start, i
+            start, size = i, 0
+        size += len(text or "")
+    if start < len(texts):
+        yield start, len(texts)
+
+
 def row_key(*more: str) -> Column:
     """Tells rows apart by id and text, so that ids may be NULL or repeated; equal rows share a key."""
     return F.xxhash64("doc_id", "text", *more)

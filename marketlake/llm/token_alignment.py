@@ -30,7 +30,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlake.llm.common import read_table, staged
+from marketlake.llm.common import read_table, staged, text_groups
 
 BYTE_TOKENIZER = "byte_bpe_50k.json"
 PIECE_TOKENIZER = "piece_bpe_32k.model"
@@ -182,7 +182,9 @@ def align_batch(pair: TokenPair, doc_ids: pa.Array, texts: list[str | None]) ->
 
 def _aligned(batches: Iterator[pa.RecordBatch], paths: tuple[str, str]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        yield align_batch(open_pair(*paths), batch["doc_id"], batch["text"].to_pylist())
+        texts = batch["text"].to_pylist()
+        for start, end in text_groups(texts):
+            yield align_batch(open_pair(*paths), batch["doc_id"].slice(start, end - start), texts[start:end])
 
 
 def _texts(docs: DataFrame) -> DataFrame:
@@ -240,8 +242,6 @@ def digest_documents(docs: DataFrame, byte_path: str, piece_path: str) -> DataFr
         pair, first, number = open_pair(byte_path, piece_path), TaskContext.get().partitionId() << 32, 0
         held: list[pa.RecordBatch] = []
         for batch in _aligned(batches, (byte_path, piece_path)):
-            if not batch.num_rows:
-                continue
             held.append(batch)
             if sum(len(b["a_ends"].values) for b in held) >= BLOCK_GROUPS:
                 yield _digest(pair, first + number, held)

@@ -28,7 +28,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from marketlake.llm.common import read_table
+from marketlake.llm.common import read_table, text_groups
 from marketlake.plans.store import fresh_root
 
 TOKENIZER = "word_bpe_49k.json"
@@ -38,6 +38,8 @@ SHARD_TOKENS = 1 << 21
 BLOCK_BITS = 4096
 #: Words whose ids a worker remembers.
 MAX_WORDS = 1_000_000
+#: New words that are encoded side by side.
+WORDS_PER_LINE = 100
 
 SHARDS = "part int, shard int, n_tokens long, doc_ids array<long>, lengths array<long>, matrix binary"
 
@@ -161,18 +163,45 @@ class WordEncoder:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_file(path)
         self._known: dict[str, bytes] = {}
-
-    def encode(self, text: str) -> bytes:
-        """The ids as little-endian unsigned 32-bit integers."""
-        words, known = text.replace("\n", " ").split(" "), self._known
-        new = [w for w in set(words) if w not in known]
+        self._ends_word = np.zeros(self._tokenizer.get_vocab_size(), bool)
+        self._ends_word[[i for token, i in self._tokenizer.get_vocab().items() if token.endswith("</w>")]] = True
+
+    def _learn(self, words: list[str]) -> None:
+        """Remember the ids of new words.
+
+        A word of letters alone has one token that ends a word.  Such words are encoded side by
+        side, which is faster, and told apart by these tokens; a line where their number is not
+        that of its words is encoded word by word, as all other words are.
+        """
+        plain = [w for w in words if w.isalpha()]
+        single = [w for w in words if not w.isalpha()]
+        lines = [plain[i : i + WORDS_PER_LINE] for i in range(0, len(plain), WORDS_PER_LINE)]
+        encoded = self._tokenizer.encode_batch_fast([" ".join(line) for line in lines], add_special_tokens=False)
+        for line, got in zip(lines, encoded):
+            ids = np.array(got.ids, "<u4")
+            ends = ((np.flatnonzero(self._ends_word[ids]) + 1) * 4).tolist()
+            if len(ends) == len(line):
+                packed = ids.tobytes()
+                self._known.update(zip(line, [packed[a:b] for a, b in zip([0, *ends], ends)]))
+            else:
+                single += line
+        for word, got in zip(single, self._tokenizer.encode_batch_fast(single, add_special_tokens=False)):
+            self._known[word] = np.array(got.ids, "<u4").tobytes()
+
+    def encode(self, texts: list[str | None]) -> list[bytes]:
+        """The ids of each text as little-endian unsigned 32-bit integers."""
+        return [ids for start, end in text_groups(texts) for ids in self._encode(texts[start:end])]
+
+    def _encode(self, texts: list[str | None]) -> list[bytes]:
+        split, known = [(t or "").replace("\n", " ").split(" ") for t in texts], self._known
+        words = set().union(*split)
+        new = [w for w in words if w not in known]
         if len(known) + len(new) > MAX_WORDS:
             known.clear()
-            new = list(set(words))
+            new = list(words)
         if new:
-            for word, got in zip(new, self._tokenizer.encode_batch(new, add_special_tokens=False)):
-                known[word] = np.array(got.ids, "<u4").tobytes()
-        return b"".join(map(known.__getitem__, words))
+            self._learn(new)
+        return [b"".join(map(known.__getitem__, words)) for words in split]
 
 
 @lru_cache(maxsize=1)
@@ -200,9 +229,9 @@ def write_index(docs: DataFrame, path: str, tokenizer_path: str, shard_tokens: i
 
         held = 0
         for batch in batches:
-            for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"].to_pylist()):
+            for doc_id, ids in zip(batch["doc_id"].to_pylist(), encoder.encode(batch["text"].to_pylist())):
                 doc_ids.append(doc_id)
-                texts.append(encoder.encode(text or "") + end)
+                texts.append(ids + end)
                 held += len(texts[-1]) // 4
                 if held >= shard_tokens:
                     yield close()
