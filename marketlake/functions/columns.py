@@ -65,16 +65,16 @@ def half_up(col: str | Column, precision: int, scale: int) -> Column:
     return F.round(c, scale).cast(DecimalType(precision, scale))
 
 
-def percent(part: Column, whole: Column) -> Column:
+def percent(part: Column, whole: Column, scale: int = 10, digits: int = 6) -> Column:
     """``part`` as a percentage of ``whole``, rounded once, half away from zero, to 2 places.
 
     One integral division of exact decimals does it: twice the wanted value in
-    hundredths, plus one, halved.  Operands keep 10 places (parts and wholes of
-    up to 20 integer digits).  NULL unless ``whole`` is positive and the result
-    has at most six integer digits.
+    hundredths, plus one, halved.  Operands keep ``scale`` places and 30 digits
+    in all.  NULL unless ``whole`` is positive and the result has at most
+    ``digits`` integer digits.
     """
-    p, w = part.try_cast(DecimalType(30, 10)), whole.try_cast(DecimalType(30, 10))
-    fits = (w > 0) & (F.abs(p) < w * F.lit(10_000).cast(DecimalType(5, 0)))
+    p, w = part.try_cast(DecimalType(30, scale)), whole.try_cast(DecimalType(30, scale))
+    fits = (w > 0) & (F.abs(p) < w * F.lit(10 ** (digits - 2)).cast(DecimalType(digits - 1, 0)))
     doubled = F.abs(p) * F.lit(20_000).cast(DecimalType(5, 0)) + w
     hundredths = F.call_function("div", doubled, w * F.lit(2).cast(DecimalType(1, 0)))
     return F.when(fits, (F.signum(p).cast("long") * hundredths).cast(DecimalType(20, 0)) / F.lit(100).cast(DecimalType(3, 0)))

@@ -42,10 +42,10 @@ def market_first_writes(df: DataFrame) -> DataFrame:
 
 
 def candle_first_writes(df: DataFrame) -> DataFrame:
-    """Valid candles with a symbol, one per key: earliest ``created_at``, then least close."""
+    """Valid candles with a symbol, one per key: earliest ``created_at``, then least close, then least volume."""
     valid = valid_rows(validate_candles(df)).where(F.col("symbol").isNotNull())
     valid = valid.select(*CANDLE_COLUMNS, "created_at")
-    return first_per_key(valid, CANDLE_KEY, ["created_at", "close"])
+    return first_per_key(valid, CANDLE_KEY, ["created_at", "close", "volume"])
 
 
 def sentiment_first_writes(df: DataFrame) -> DataFrame:

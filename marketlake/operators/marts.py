@@ -128,15 +128,21 @@ def market_overview(market: DataFrame, as_of) -> DataFrame:
     A global aggregate always yields one row, so an empty input still gives
     ``coin_count`` 0 with NULL measures.
     """
-    latest = last_per_key(market, ["coin_id"], ORDER)
-    return latest.agg(*overview_measures(latest)).select(*overview_columns(as_of_date(as_of)))
+    return overview_of_latest(last_per_key(market, ["coin_id"], ORDER), as_of)
 
 
+def overview_of_latest(latest: DataFrame, as_of) -> DataFrame:
+    """The overview from one row per coin, its latest snapshot."""
+    return latest.agg(*overview_measures(latest)).select(*overview_columns(as_of_date(as_of)))
 
 
 def _movers(market: DataFrame, as_of, k: int, gainers: bool) -> DataFrame:
     with_change = market.where(F.col("price_change_24h").isNotNull())
-    latest = last_per_key(with_change, ["coin_id"], ORDER)
+    return movers_of_latest(last_per_key(with_change, ["coin_id"], ORDER), as_of, k, gainers)
+
+
+def movers_of_latest(latest: DataFrame, as_of, k: int, gainers: bool) -> DataFrame:
+    """One side of the movers from one row per coin, its latest snapshot with a known 24h change."""
     side = latest.where(F.col("price_change_24h") > 0 if gainers else F.col("price_change_24h") < 0)
     order = F.desc("price_change_24h") if gainers else F.asc("price_change_24h")
     # rank() <= k keeps ties; Spark evaluates the limit per partition
@@ -177,11 +183,15 @@ def volume_trends(market: DataFrame, as_of, lookback_days: int = 60) -> DataFram
     """
     rows = lookback(market, "snapshot_time", as_of, lookback_days)
     daily = _daily_by_coin(
-        rows, _latest("symbol").alias("_last"), F.avg(wide("volume", 16)).alias("_d")
+        rows, _latest("symbol").alias("_last"), F.avg(wide("volume", 16)).alias("_d"),
+        F.sum((F.col("volume") * 100).cast(DecimalType(32, 0))).alias("_cents"),
+        F.count("volume").cast(DecimalType(10, 0)).alias("_n"),
     )
     w = Window.partitionBy("coin_id").orderBy("snapshot_date")
-    prev = F.lag("_d").over(w)
-    change = percent(F.col("_d") - prev, prev).try_cast(DecimalType(10, 4))
+    # With means a/n and b/m, the change is (a*m - b*n) / (b*n): whole numbers, so nothing is cut before the rounding.
+    mean = F.try_multiply("_cents", F.lag("_n").over(w))
+    before = F.try_multiply(F.lag("_cents").over(w), F.col("_n"))
+    change = percent(F.try_subtract(mean, before), before, scale=0).try_cast(DecimalType(10, 4))
     return daily.select(
         "coin_id",
         "snapshot_date",

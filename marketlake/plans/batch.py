@@ -16,8 +16,9 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from marketlake.functions.columns import as_of_literal, days_before
 from marketlake.session import configure_session
+from marketlake.operators import candles as candle_ops
 from marketlake.operators import clean as clean_ops
-from marketlake.operators import history, loads, marts, quality, reports, rules
+from marketlake.operators import analysis, history, loads, marts, quality, reports, rules
 from marketlake.plans import loading
 from marketlake.plans.clock import month_start, newest
 from marketlake.plans.refresh import refresh_marts as refresh_all
@@ -27,6 +28,10 @@ from marketlake.sources import feeds
 from marketlake.sources.tables import read_landed, table_path
 
 
+#: Stands for the newest record of a table without any.
+FIRST_INSTANT = "0001-01-01 00:00:00"
+
+
 def _landed(spark: SparkSession, root: str, name: str) -> DataFrame:
     # Days are UTC days whatever session the caller brings.
     configure_session(spark)
@@ -191,6 +196,30 @@ def load_sentiment_batch(spark: SparkSession, root: str, warehouse: str | None =
     return _load_table(spark, root, "sentiment", warehouse, "load_sentiment_batch")
 
 
+def load_raw(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
+    """Load the three landed feeds into the raw tables; returns what became of each batch's rows."""
+    from marketlake.plans import jobs
+
+    wh = _warehouse(spark, "load_raw", warehouse)
+    batches = {feed: spark.read.parquet(table_path(root, table)) for feed, table in FEED_TABLES.items()}
+    arrivals = [newest(b, "created_at") for b in batches.values() if "created_at" in b.columns]
+    return jobs.load_raw(spark, wh, batches, max((a for a in arrivals if a), default=jobs.FIRST_DAY))
+
+
+def maintain_coin_state(spark: SparkSession, root: str, split=None, warehouse: str | None = None) -> DataFrame:
+    """Load the market rows that arrived before ``split``, then the rest; returns the state kept by both loads.
+
+    ``split`` defaults to the first instant of the month of the newest arrival.
+    """
+    df, feed = _feed_batch(spark, root, "market"), loading.FEEDS["market"]
+    wh, last = _warehouse(spark, "maintain_coin_state", warehouse), newest(df, "created_at")
+    if last is not None:
+        cut = as_of_literal(split or month_start(last))
+        for part in (df.where(F.col("created_at") < cut), df.where(F.col("created_at") >= cut)):
+            loading.load_feed(wh, feed, part, last)
+    return loading.stored_coin_state(wh)
+
+
 def _incremental(spark, root, feed_name, split, warehouse, label):
     """Store the first writes of rows arriving before ``split``, then load the
     rest and return the rows that second load inserted."""
@@ -200,12 +229,12 @@ def _incremental(spark, root, feed_name, split, warehouse, label):
         split = month_start(newest(df, feed.time_col))
     wh = _warehouse(spark, label, warehouse)
     cut = as_of_literal(split)
-    loading.load_feed(wh, feed, df.where(F.col("created_at") < cut), split, batch_label="before")
+    loading.load_feed(wh, feed, df.where(F.col("created_at") < cut), split)
     stored_keys = wh.read(loading.processed_table(feed), loading.processed_schema(feed)).select(
         *feed.key, loading.PARTITION
     )
     snapshot, snap_path = wh.stage(f"{feed.name}-stored-keys", stored_keys)
-    loading.load_feed(wh, feed, df.where(F.col("created_at") >= cut), split, batch_label="after")
+    loading.load_feed(wh, feed, df.where(F.col("created_at") >= cut), split)
     inserted = loading.stored_rows(wh, feed).join(
         snapshot.select(*feed.key), feed.key, "left_anti"
     )
@@ -360,10 +389,51 @@ def replace_movers_day(spark, root, as_of1=None, as_of2=None, warehouse=None) ->
     return gain.unionByName(lose).select("side", *MOVERS.fieldNames())
 
 
+# Candle upkeep and price analysis -----------------------------------------
+
+def repair_open_candles(spark, root, warehouse=None) -> DataFrame:
+    """Load the landed candles, then correct those first fetched while their hour ran; returns the corrections."""
+    from marketlake.plans import jobs
+
+    landed = _feed_batch(spark, root, "candles")
+    wh, as_of = _warehouse(spark, "repair_open_candles", warehouse), newest(landed, "created_at")
+    loading.load_feed(wh, loading.FEEDS["candles"], landed, as_of)
+    return jobs.repair_open_candles(wh, landed, as_of)
+
+
+def candle_refetch_plan(spark, root, until=None) -> DataFrame:
+    """Missing hours of the watched pairs, up to the newest valid candle."""
+    accepted = loads.load_candle_batch(_landed(spark, root, "candles"))
+    until = until or newest(accepted, "timestamp") or FIRST_INSTANT
+    return candle_ops.missing_hours(accepted, _landed(spark, root, "watchlist"), until)
+
+
+def reconcile_prices(spark, root) -> DataFrame:
+    """Market prices against the final candles of the same coin and hour, per coin and day."""
+    candles = candle_ops.final_versions(_landed(spark, root, "candles"))
+    return analysis.reconcile_prices(_market(spark, root), candles, _landed(spark, root, "watchlist"))
+
+
+def coin_risk(spark, root) -> DataFrame:
+    """Volatility, deepest fall and correlation with the reference coin over all history."""
+    return analysis.coin_risk(_market(spark, root))
+
+
+def price_forecast(spark, root, warehouse=None) -> DataFrame:
+    """Next daily closes and their backtest; the model and its errors are stored."""
+    from marketlake.plans import jobs
+
+    market = _market(spark, root)
+    last = newest(market, "snapshot_time") or FIRST_INSTANT
+    return jobs.price_forecast(_warehouse(spark, "price_forecast", warehouse), market, last[:10])
+
+
 # Reports ------------------------------------------------------------------
 
 def market_ranking(spark, root) -> DataFrame:
-    return reports.market_ranking(_market(spark, root))
+    from marketlake.plans import jobs
+
+    return jobs.market_ranking(_warehouse(spark, "market_ranking", None), _market(spark, root))
 
 
 def stage_health(spark, root, as_of=None, lookback_days=7) -> DataFrame:
@@ -389,7 +459,7 @@ def api_performance(spark, root, as_of=None, lookback_days=7) -> DataFrame:
 
 
 def latest_overview(spark, root) -> DataFrame:
-    return reports.latest_overview(history.market_overview_history(spark, _market(spark, root)))
+    return reports.latest_overview(_market(spark, root))
 
 
 def latest_sentiment(spark, root, as_of=None) -> DataFrame:
@@ -490,6 +560,7 @@ def refresh_marts(spark, root, as_of=None, warehouse=None) -> DataFrame:
         loading.stored_since(wh, "sentiment", as_of),
         _landed(spark, root, "run_logs"),
         as_of,
+        state=loading.stored_coin_state(wh),
     )
 
 

@@ -5,7 +5,7 @@ valid AS (SELECT * FROM candles WHERE symbol IS NOT NULL AND open IS NOT NULL AN
 firsts AS (
     SELECT * FROM (SELECT *, timezone('UTC', created_at) < (SELECT t FROM split) AS early,
         row_number() OVER (PARTITION BY timezone('UTC', created_at) < (SELECT t FROM split), symbol, "timestamp", source
-                           ORDER BY created_at, close, open, high, low, volume) AS rn FROM valid)
+                           ORDER BY created_at, close, volume, open, high, low) AS rn FROM valid)
     WHERE rn = 1),
 s AS (SELECT * FROM firsts WHERE early),
 b AS (SELECT * FROM firsts WHERE NOT early)

@@ -35,6 +35,6 @@ valid AS (
 firsts AS (
     SELECT * FROM (SELECT *, row_number() OVER (
         PARTITION BY symbol, "timestamp", source
-        ORDER BY fetched_at, response_id, close, open, high, low, volume) AS rn FROM valid)
+        ORDER BY fetched_at, response_id, close, volume, open, high, low) AS rn FROM valid)
     WHERE rn = 1)
 SELECT symbol, open, high, low, close, volume, "timestamp", source FROM firsts

@@ -12,7 +12,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -83,33 +83,24 @@ class Warehouse:
         return conform(self.spark.read.schema(schema).parquet(self.path(name)), schema)
 
     def append(self, name: str, df: DataFrame, partition_col: str | None = None) -> int:
-        """Append rows and return how many were written (0 for an empty frame).
+        """Append rows and return how many were written, counted during the write.
 
-        The rows are materialised in staging first: the count then comes from
-        files, not from re-running a plan whose anti join would see the rows
-        just appended, and the append reads a short lineage.
+        ``df`` may read the same table: it sees the files that were there when it was defined.
         """
-        if not self.exists(name):
-            # A new table: its row count is exactly the rows of this write.
-            writer = (df.hint("rebalance", partition_col) if partition_col else df).write
-            writer = writer.mode("append")
-            if partition_col:
-                writer = writer.partitionBy(partition_col)
-            writer.parquet(self.path(name))
-            return int(self.spark.read.schema(df.schema).parquet(self.path(name)).count())
-        staged, path = self.stage(f"{name}-append", df)
-        count = staged.count()
-        if count:
-            if partition_col:
-                # Rebalance by the partition column: few files per partition,
-                # and AQE splits a partition that is too large for one task.
-                staged = staged.hint("rebalance", partition_col)
-            writer = staged.write.mode("append")
-            if partition_col:
-                writer = writer.partitionBy(partition_col)
-            writer.parquet(self.path(name))
-        self._remove_own(path)
-        return int(count)
+        if partition_col:
+            # Rebalance by the partition column: few files per partition, and
+            # AQE splits a partition that is too large for one task.
+            df = df.hint("rebalance", partition_col)
+        return self._write_counted(df, self.path(name), "append", partition_col)
+
+    @staticmethod
+    def _write_counted(df: DataFrame, path: str, mode: str, partition_col: str | None = None) -> int:
+        written = Observation()
+        writer = df.observe(written, F.count(F.lit(1)).alias("rows")).write.mode(mode)
+        if partition_col:
+            writer = writer.partitionBy(partition_col)
+        writer.parquet(path)
+        return int(written.get["rows"])
 
     def stage(self, name: str, df: DataFrame) -> tuple[DataFrame, str]:
         """Materialise ``df`` under ``_staging`` and read it back (cuts lineage)."""
@@ -127,15 +118,22 @@ class Warehouse:
             .parquet(self.path(name))
         )
 
+    def replace_table(self, name: str, df: DataFrame, partition_col: str) -> None:
+        """Replace the whole table; ``df`` must not read it."""
+        (
+            df.hint("rebalance", partition_col)
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "static")
+            .partitionBy(partition_col)
+            .parquet(self.path(name))
+        )
+
     def replace_partition(self, name: str, df: DataFrame, partition_col: str, value: str) -> int:
         """Static overwrite of one partition; an empty ``df`` clears it.
 
         Returns the number of rows now in the partition.
         """
-        target = f"{self.path(name)}/{partition_col}={value}"
-        rows = df.drop(partition_col)
-        rows.write.mode("overwrite").parquet(target)
-        return int(self.spark.read.schema(rows.schema).parquet(target).count())
+        return self._write_counted(df.drop(partition_col), f"{self.path(name)}/{partition_col}={value}", "overwrite")
 
     def upsert(
         self,

@@ -139,6 +139,31 @@ API_REQUEST_LOG = _struct(
     ("duration", SECONDS),
     ("timestamp", TimestampType()),
 )
+COIN_STATE = _struct(
+    ("coin_id", StringType()),
+    ("symbol", StringType()),
+    ("name", StringType()),
+    ("price", PRICE),
+    ("market_cap", MONEY),
+    ("volume", MONEY),
+    ("snapshot_time", TimestampType()),
+    ("source", StringType()),
+    ("change_time", TimestampType()),
+    ("change_source", StringType()),
+    ("change_symbol", StringType()),
+    ("change_name", StringType()),
+    ("change_price", PRICE),
+    ("change_market_cap", MONEY),
+    ("change_volume", MONEY),
+    ("price_change_24h", PERCENT),
+)
+LOAD_COUNTS = _struct(
+    ("batch", StringType()),
+    ("received", LongType()),
+    ("rejected", LongType()),
+    ("repeated", LongType()),
+    ("inserted", LongType()),
+)
 
 # Marts.
 COIN_SUMMARY = _struct(

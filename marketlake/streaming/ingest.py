@@ -92,15 +92,6 @@ def stream_table_load(
         if as_of is None:
             return
         result = loading.load_feed(wh, feed, batch, as_of, batch_label=f"b{batch_id}")
-        wh.replace_partition(
-            f"load_counts_{feed.name}",
-            spark.createDataFrame(
-                [(int(batch_id), result.raw, result.processed, result.rejected)],
-                "batch_id long, raw long, processed long, rejected long",
-            ).withColumn("batch", F.lit(f"b{batch_id}")),
-            "batch",
-            f"b{batch_id}",
-        )
         if on_batch is not None:
             on_batch(batch, batch_id, result)
 
@@ -142,9 +133,10 @@ def stream_responses(
 
     Each micro-batch is parsed, validated and loaded against everything
     stored so far, marts are refreshed at the batch's newest fetch time, and
-    audit rows are written under the micro-batch's run id.  When a feed fails to
-    load, the stream stops without committing the micro-batch, and a restart
-    loads it again: nothing is skipped, and stored keys add nothing.
+    audit rows are written under the micro-batch's run id.  Marts keep their days
+    before the first one that the micro-batch touches.  When a feed fails to load
+    or a mart to store, the stream stops without committing the micro-batch, and a
+    restart runs it again: nothing is skipped, and stored keys add nothing.
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -153,7 +145,7 @@ def stream_responses(
             return
         jobs.hourly_run(
             spark, wh, batch, watchlist, run_logs, as_of, pipeline_id=f"stream-b{batch_id}",
-            raise_on_failure=True,
+            raise_on_failure=True, touched_days_only=True,
         )
 
     return _run(
@@ -185,18 +177,19 @@ def stream_marts_refresh(
     """Load streamed market rows, then refresh the marts for the days the
     micro-batch touched.
 
-    ``since`` is the earliest snapshot date in the incoming micro-batch (not
-    of the rows inserted, so a replay still refreshes).  Keyed marts are
+    ``since`` is the earliest snapshot date of the micro-batch's valid rows (not
+    only of the rows inserted, so a replay still refreshes).  Keyed market marts are
     rewritten from that day on, because later days' row frames can include
     the new rows; the mover marts replace the day of the evaluation instant.
     The refresh log records (batch, since, mart, rows) per micro-batch.
     """
 
     def after_load(batch: DataFrame, batch_id: int, result: loading.LoadResult) -> None:
-        since = batch.agg(F.date_format(F.min("snapshot_time"), "yyyy-MM-dd")).first()[0]
         as_of = newest(batch, "created_at")
         market = loading.stored_since(wh, "market", as_of)
-        done = refresh_marts(spark, wh, market, sentiment, run_logs, as_of, since=since)
+        since = result.since
+        done = refresh_marts(spark, wh, market, sentiment, run_logs, as_of, since={"market": since},
+                             state=loading.stored_coin_state(wh))
         log = done.select(
             F.lit(int(batch_id)).cast("long").alias("batch_id"),
             F.lit(since).alias("since"),

@@ -7,6 +7,8 @@ import datetime as dt
 from decimal import Decimal as D
 
 from marketlake.operators import loads, marts, reports
+from marketlake.plans import jobs
+from marketlake.plans.store import Warehouse
 from tests.rows import market, market_row, run_log_row, run_logs, sentiment, sentiment_row, ts
 
 AS_OF = "2024-06-01 23:59:59"
@@ -80,11 +82,11 @@ def test_rename_within_a_day_keeps_the_later_label(spark):
     assert [r["symbol"] for r in marts.price_history(df, AS_OF).collect()] == ["NEW"]
 
 
-def test_nulls_rank_first(spark):
+def test_nulls_rank_first(spark, warehouse):
     df = rows_for(spark, market_row(coin_id="n", price_change_24h=None),
                   market_row(coin_id="two", price_change_24h=D(2)),
                   market_row(coin_id="one", price_change_24h=D(1)))
-    got = {r["coin_id"]: r["gainer_rank"] for r in reports.market_ranking(df).collect()}
+    got = {r["coin_id"]: r["gainer_rank"] for r in jobs.market_ranking(Warehouse(spark, warehouse), df).collect()}
     assert got == {"n": 1, "two": 2, "one": 3}
 
 
