@@ -35,11 +35,11 @@ def staged(df: DataFrame, label: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def text_groups(texts: Sequence[str | None]) -> Iterator[tuple[int, int]]:
+def text_groups(texts: Sequence[str | None], chars: int = GROUP_CHARS) -> Iterator[tuple[int, int]]:
     """Stretches (start, end) of a batch's texts, each of limited size unless a single text is larger."""
     start = size = 0
     for i, text in enumerate(texts):
-        if size and size + len(text or "") > GROUP_CHARS:
+        if size and size + len(text or "") > chars:
             yield start, i
             start, size = i, 0
         size += len(text or "")

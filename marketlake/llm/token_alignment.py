@@ -20,6 +20,7 @@ from __future__ import annotations
 import hashlib
 import os
 import re
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 from itertools import chain
@@ -36,9 +37,11 @@ BYTE_TOKENIZER = "byte_bpe_50k.json"
 PIECE_TOKENIZER = "piece_bpe_32k.model"
 SPACE_PIECE = "▁"
 #: Units that a worker remembers.
-MAX_UNITS = 1_000_000
+MAX_UNITS = 250_000
+#: Characters that are aligned at once.
+STEP_CHARS = 1 << 18
 #: Groups whose pairs of ids are counted together before they are shuffled.
-BLOCK_GROUPS = 1 << 21
+BLOCK_GROUPS = 1 << 20
 
 #: Where a unit starts: at a space between two characters that are not white space.
 _UNIT_START = re.compile(r" (?<=[^ ] )(?=\S)")
@@ -131,7 +134,7 @@ class TokenPair:
         for unit, a, b in zip(units, a_ids, self._b.encode(units, num_threads=1)):
             text = f" {unit}".encode()
             exact = b"".join(map(self.a_bytes.__getitem__, a)) == text == b"".join(map(self.b_bytes.__getitem__, b))
-            self._known[unit] = (np.array(a, "<u4").tobytes(), np.array(b, "<u4").tobytes(), exact)
+            self._known[unit] = (array("I", a).tobytes(), array("I", b).tobytes(), exact)
 
     def encode(self, texts: list[str | None]) -> list[list[tuple[bytes, bytes, bool]]]:
         """Per text the ids of its units; none where a tokenizer changes the text."""
@@ -183,7 +186,7 @@ def align_batch(pair: TokenPair, doc_ids: pa.Array, texts: list[str | None]) ->
 def _aligned(batches: Iterator[pa.RecordBatch], paths: tuple[str, str]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         texts = batch["text"].to_pylist()
-        for start, end in text_groups(texts):
+        for start, end in text_groups(texts, STEP_CHARS):
             yield align_batch(open_pair(*paths), batch["doc_id"].slice(start, end - start), texts[start:end])
 
 
@@ -200,37 +203,42 @@ def align_documents(docs: DataFrame, byte_path: str, piece_path: str) -> DataFra
     return _texts(docs).mapInArrow(lambda batches: _aligned(batches, (byte_path, piece_path)), f"doc_id long, {ALIGNED}")
 
 
-def _digest(pair: TokenPair, block: int, aligned: list[pa.RecordBatch]) -> pa.RecordBatch:
-    """Counts and written groups of each text, and the id pairs that end together in the whole block."""
-    table = pa.Table.from_batches(aligned).combine_chunks()
+def _written_groups(pair: TokenPair, aligned: pa.RecordBatch) -> tuple[pa.RecordBatch, np.ndarray]:
+    """Counts and hashed groups of each text, and for every group the ids that end it as one number."""
 
     def flat(name: str) -> tuple[np.ndarray, np.ndarray]:
-        column = table[name].chunk(0)
+        column = aligned[name]
         return column.offsets.to_numpy().astype(np.int64), column.values.to_numpy().astype(np.int64)
 
     (a_doc, a), (b_doc, b), (group_doc, a_ends), (_, b_ends) = map(flat, ("a_ids", "b_ids", "a_ends", "b_ends"))
     groups = np.diff(group_doc)
     last_a, last_b = a_ends - 1 + np.repeat(a_doc[:-1], groups), b_ends - 1 + np.repeat(b_doc[:-1], groups)
-    pairs, links, counts = np.unique(b[last_b] << 32 | a[last_a], return_inverse=True, return_counts=True)
-    links = links.astype("<u4")
     # Write "a,a|b;a|b,b": the tokens of a group follow each other, the last of each side with its own sign.
     a_signs, b_signs = a * 2, b * 2
     a_signs[last_a] += 1
     b_signs[last_b] += 1
-    a_text, b_text = (list(map(signs.__getitem__, codes.tolist()))
-                      for signs, codes in ((pair.a_signs, a_signs), (pair.b_signs, b_signs)))
-    order = np.argsort(np.concatenate([np.repeat(np.arange(len(last_a)) * 2, np.diff(last_a, prepend=-1)),
-                                       np.repeat(np.arange(len(last_b)) * 2 + 1, np.diff(last_b, prepend=-1))]), kind="stable")
-    written, both = a_text + b_text, (a_doc + b_doc).tolist()
-    in_order = list(map(written.__getitem__, order.tolist()))
+    sides = np.concatenate([np.repeat(np.arange(len(last_a)) * 2, np.diff(last_a, prepend=-1)),
+                            np.repeat(np.arange(len(last_b)) * 2 + 1, np.diff(last_b, prepend=-1))])
+    written = [pair.a_signs[i] for i in a_signs.tolist()] + [pair.b_signs[i] for i in b_signs.tolist()]
+    in_order = [written[i] for i in np.argsort(sides, kind="stable").tolist()]
+    both = (a_doc + b_doc).tolist()
     shas = [hashlib.sha256(b"".join(in_order[i:j])[:-1]).hexdigest() if j > i else "" for i, j in zip(both, both[1:])]
-    cuts = group_doc.tolist()
-    rows = len(shas)
-    block_wide = [[x.tolist()] + [None] * (rows - 1) for x in (pairs, counts)]
-    columns = [pa.array(np.full(rows, block)), table["doc_id"].combine_chunks(), pa.array(np.diff(a_doc)),
-               pa.array(np.diff(b_doc)), pa.array(groups), pa.array(shas, pa.string()),
-               pa.array([links[i:j].tobytes() for i, j in zip(cuts, cuts[1:])], pa.binary()),
-               *(pa.array(x, pa.list_(pa.int64())) for x in block_wide)]
+    columns = [aligned["doc_id"], pa.array(np.diff(a_doc)), pa.array(np.diff(b_doc)), pa.array(groups), pa.array(shas, pa.string())]
+    return pa.RecordBatch.from_arrays(columns, names=["doc_id", "n_a", "n_b", "n_groups", "groups_sha256"]), b[last_b] << 32 | a[last_a]
+
+
+def _close_block(block: int, texts: list[pa.RecordBatch], links: list[np.ndarray]) -> pa.RecordBatch:
+    """The texts of a block with their links as places in the list of the block's different pairs."""
+    table = pa.Table.from_batches(texts)
+    pairs, places, counts = np.unique(np.concatenate(links), return_inverse=True, return_counts=True)
+    places, cuts = places.astype("<u4"), _before(table["n_groups"].to_numpy()).tolist()
+    columns = [pa.array(np.full(table.num_rows, block)), *(c.combine_chunks() for c in table.columns),
+               pa.array([places[i:j].tobytes() for i, j in zip(cuts, cuts[1:])], pa.binary())]
+    for block_wide in (pairs, counts):  # held by the first row alone
+        offsets = np.full(table.num_rows + 1, len(block_wide), np.int32)
+        offsets[0] = 0
+        absent = np.arange(table.num_rows) > 0
+        columns.append(pa.ListArray.from_arrays(pa.array(offsets), pa.array(block_wide), mask=pa.array(absent)))
     return pa.RecordBatch.from_arrays(columns, names=[c.split()[0] for c in DIGESTS.split(", ")])
 
 
@@ -239,15 +247,18 @@ def digest_documents(docs: DataFrame, byte_path: str, piece_path: str) -> DataFr
     in the first row of each block these pairs with how often they are linked there."""
 
     def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pair, first, number = open_pair(byte_path, piece_path), TaskContext.get().partitionId() << 32, 0
-        held: list[pa.RecordBatch] = []
+        pair, block = open_pair(byte_path, piece_path), TaskContext.get().partitionId() << 32
+        texts: list[pa.RecordBatch] = []
+        links: list[np.ndarray] = []
         for batch in _aligned(batches, (byte_path, piece_path)):
-            held.append(batch)
-            if sum(len(b["a_ends"].values) for b in held) >= BLOCK_GROUPS:
-                yield _digest(pair, first + number, held)
-                held, number = [], number + 1
-        if held:
-            yield _digest(pair, first + number, held)
+            rows, ends = _written_groups(pair, batch)
+            texts.append(rows)
+            links.append(ends)
+            if sum(map(len, links)) >= BLOCK_GROUPS:
+                yield _close_block(block, texts, links)
+                texts, links, block = [], [], block + 1
+        if texts:
+            yield _close_block(block, texts, links)
 
     return _texts(docs).mapInArrow(digest, DIGESTS)
 
