@@ -40,6 +40,8 @@ BLOCK_BITS = 4096
 MAX_WORDS = 1_000_000
 #: New words that are encoded side by side.
 WORDS_PER_LINE = 100
+#: Signs that the tokenizer splits from the letters before them.
+SIGNS = tuple(".,;:!?")
 
 SHARDS = "part int, shard int, n_tokens long, doc_ids array<long>, lengths array<long>, matrix binary"
 
@@ -169,22 +171,21 @@ class WordEncoder:
     def _learn(self, words: list[str]) -> None:
         """Remember the ids of new words.
 
-        A word of letters alone has one token that ends a word.  Such words are encoded side by
-        side, which is faster, and told apart by these tokens; a line where their number is not
-        that of its words is encoded word by word, as all other words are.
+        Letters alone have one token that ends a word, and a sign behind them has another.  Such
+        words are encoded side by side, which is faster, and told apart by these tokens; a line
+        with another number of them is encoded word by word, as all other words are.
         """
-        plain = [w for w in words if w.isalpha()]
-        single = [w for w in words if not w.isalpha()]
+        plain = [(w, 1) for w in words if w.isalpha()]
+        plain += [(w, 2) for w in words if w[-1:] in SIGNS and w[:-1].isalpha()]
         lines = [plain[i : i + WORDS_PER_LINE] for i in range(0, len(plain), WORDS_PER_LINE)]
-        encoded = self._tokenizer.encode_batch_fast([" ".join(line) for line in lines], add_special_tokens=False)
+        encoded = self._tokenizer.encode_batch_fast([" ".join(w for w, _ in line) for line in lines], add_special_tokens=False)
         for line, got in zip(lines, encoded):
             ids = np.array(got.ids, "<u4")
-            ends = ((np.flatnonzero(self._ends_word[ids]) + 1) * 4).tolist()
-            if len(ends) == len(line):
-                packed = ids.tobytes()
-                self._known.update(zip(line, [packed[a:b] for a, b in zip([0, *ends], ends)]))
-            else:
-                single += line
+            ends, due = (np.flatnonzero(self._ends_word[ids]) + 1) * 4, np.cumsum([n for _, n in line])
+            if len(ends) == due[-1]:
+                packed, cuts = ids.tobytes(), ends[due - 1].tolist()
+                self._known.update((w, packed[a:b]) for (w, _), a, b in zip(line, [0, *cuts], cuts))
+        single = [w for w in words if w not in self._known]
         for word, got in zip(single, self._tokenizer.encode_batch_fast(single, add_special_tokens=False)):
             self._known[word] = np.array(got.ids, "<u4").tobytes()
 
