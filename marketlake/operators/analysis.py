@@ -66,16 +66,18 @@ def coin_risk(market: DataFrame) -> DataFrame:
     reference = days.where(F.col("coin_id") == REFERENCE_COIN).select("snapshot_date", F.col("daily_return").alias("reference"))
     paired = F.col("daily_return").isNotNull() & F.col("reference").isNotNull()
 
-    def varies(c: str) -> Column:
-        both = F.when(paired, F.col(c))
-        return F.max(both) - F.min(both) > NOISE
+    own, other = F.when(paired, F.col("daily_return")), F.when(paired, F.col("reference"))
 
-    comparable = (F.count_if(paired) >= 3) & varies("daily_return") & varies("reference")
+    def varies(c: Column) -> Column:
+        return F.max(c) - F.min(c) > NOISE
+
+    comparable = (F.count_if(paired) >= 3) & varies(own) & varies(other)
     return days.join(reference, "snapshot_date", "left").groupBy("coin_id").agg(
         F.count(F.lit(1)).alias("days"),
         F.stddev_samp("daily_return").alias("volatility"),
         F.max("fall").alias("max_drawdown_pct"),
-        F.when(comparable, F.corr(F.when(paired, F.col("daily_return")), F.when(paired, F.col("reference")))).alias("btc_correlation"),
+        # Spark's own correlation fails on a constant side, which is a division by zero.
+        F.when(comparable, F.try_divide(F.covar_pop(own, other), F.stddev_pop(own) * F.stddev_pop(other))).alias("btc_correlation"),
     )
 
 
