@@ -129,16 +129,27 @@ def _feed_batch(spark: SparkSession, root: str, feed_name: str) -> DataFrame:
     return _landed(spark, root, table)
 
 
-def validate_market(spark: SparkSession, root: str) -> DataFrame:
-    return rules.validate_market(_landed(spark, root, "market_snapshots"))
+def _validated(spark, feed_name, validated, warehouse) -> DataFrame:
+    """All rows with the rules they break; the rejected ones are also kept apart in the quarantine table."""
+    feed, label = loading.FEEDS[feed_name], loading.new_label()
+    wh = _warehouse(spark, f"validate_{feed_name}", warehouse)
+    rejected = rules.rejected_rows(validated).withColumn("batch", F.lit(label))
+    wh.replace_partition(loading.quarantine_table(feed), rejected, "batch", label)
+    return validated
 
 
-def validate_candles(spark: SparkSession, root: str) -> DataFrame:
-    return rules.validate_candles(_landed(spark, root, "candles"))
+def validate_market(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
+    validated = rules.validate_market(_landed(spark, root, "market_snapshots"))
+    return _validated(spark, "market", validated, warehouse)
 
 
-def validate_sentiment(spark: SparkSession, root: str) -> DataFrame:
-    return rules.validate_sentiment(_landed(spark, root, "sentiment_readings"))
+def validate_candles(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
+    return _validated(spark, "candles", rules.validate_candles(_landed(spark, root, "candles")), warehouse)
+
+
+def validate_sentiment(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
+    validated = rules.validate_sentiment(_landed(spark, root, "sentiment_readings"))
+    return _validated(spark, "sentiment", validated, warehouse)
 
 
 def flag_price_spikes(spark: SparkSession, root: str, threshold: float = 0.5) -> DataFrame:
@@ -343,11 +354,7 @@ def movers_history(spark, root, k=10, warehouse=None) -> DataFrame:
     """Backfill and store each day's gainers and losers partition."""
     wh = _warehouse(spark, "movers_history", warehouse)
     frame = history.movers_history(spark, _market(spark, root), k)
-    wh.overwrite_partitions(
-        "movers",
-        frame.withColumn("snapshot_month", F.date_format("snapshot_date", "yyyy-MM")),
-        "snapshot_month",
-    )
+    wh.overwrite_partitions("movers", frame, "snapshot_date")
     schema = StructType([*MOVERS.fields, StructField("side", StringType(), True)])
     return wh.read("movers", schema).select(*history._MOVER_OUT)
 

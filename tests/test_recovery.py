@@ -35,8 +35,9 @@ def watched(spark, *pairs):
     return spark.createDataFrame([(p.lower(), p, ts("2024-01-01 00:00")) for p in pairs], LANDED["watchlist"])
 
 
-def test_an_oversized_open_time_drops_only_its_own_response(spark):
-    landed = responses(spark, (1, "klines", "AUSDT", kline(HOUR)), (2, "klines", "BUSDT", kline(HOUR * 10**6)))
+@pytest.mark.parametrize("opened", [HOUR * 10**6, 2**63 - 1, -(2**63)])
+def test_an_oversized_open_time_drops_only_its_own_response(spark, opened):
+    landed = responses(spark, (1, "klines", "AUSDT", kline(HOUR)), (2, "klines", "BUSDT", kline(opened)))
     kept = feeds.collect_candles(landed, watched(spark, "AUSDT", "BUSDT")).collect()
     assert [r["symbol"] for r in kept] == ["AUSDT"]
     parsed = feeds.parse_candles(landed).where("timestamp is null").collect()
