@@ -47,6 +47,14 @@ def text_groups(texts: Sequence[str | None], chars: int = GROUP_CHARS) -> Iterat
         yield start, len(texts)
 
 
+def free_name(df: DataFrame, name: str) -> str:
+    """``name``, with as many underscores before it as it takes to clash with no column of ``df``."""
+    taken = {c.lower() for c in df.columns}
+    while name in taken:
+        name = f"_{name}"
+    return name
+
+
 def row_key(*more: str) -> Column:
     """Tells rows apart by id and text, so that ids may be NULL or repeated; equal rows share a key."""
     return F.xxhash64("doc_id", "text", *more)

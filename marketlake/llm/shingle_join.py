@@ -31,7 +31,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlake.llm.common import read_table, row_key, staged
+from marketlake.llm.common import free_name, read_table, row_key, staged
 from marketlake.llm.components import Links, connected_components
 
 SHINGLE_WORDS = 5
@@ -228,12 +228,13 @@ def distinct_documents(docs: DataFrame) -> DataFrame:
     Different texts are different documents here, also when their ids are equal
     or NULL.  NULL counts as the largest id, and of equal rows one stays.
     """
-    keyed = docs.withColumn("row_key", row_key())
-    ids = keyed.select("row_key", F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "row_key").alias("place")).distinct()
-    groups = document_groups(keyed.select(F.col("row_key").alias("doc_id"), "text")).distinct()
-    kept = (ids.join(groups.withColumnRenamed("doc_id", "row_key"), "row_key").groupBy("component_id")
-            .agg(F.min("place").alias("place")).select("place.row_key"))
-    return keyed.join(kept, "row_key", "left_semi").dropDuplicates(["row_key"]).select(*docs.columns)
+    key = free_name(docs, "row_key")
+    keyed = docs.withColumn(key, row_key())
+    ids = keyed.select(key, F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", key).alias("place")).distinct()
+    groups = document_groups(keyed.select(F.col(key).alias("doc_id"), "text")).distinct()
+    kept = (ids.join(groups.withColumnRenamed("doc_id", key), key).groupBy("component_id")
+            .agg(F.min("place").alias("place")).select(f"place.{key}"))
+    return keyed.join(kept, key, "left_semi").dropDuplicates([key]).select(*docs.columns)
 
 
 def group_documents(spark: SparkSession, folder: str) -> DataFrame:

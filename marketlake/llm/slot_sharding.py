@@ -69,8 +69,9 @@ def assign_slots(loads: DataFrame, n_shards: int = N_SHARDS, previous: DataFrame
 
 
 def save_slot_map(slot_map: DataFrame, path: str) -> None:
-    """Add one version to the stored maps under ``path``; earlier versions stay."""
-    slot_map.coalesce(1).write.mode("append").partitionBy("version").parquet(path)
+    """Store one version of the map under ``path``; other versions stay, and the same one is replaced."""
+    writer = slot_map.coalesce(1).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    writer.partitionBy("version").parquet(path)
 
 
 def load_slot_map(spark: SparkSession, path: str, version: int | None = None) -> DataFrame:
@@ -87,7 +88,8 @@ def slot_loads(records: DataFrame) -> DataFrame:
 
 
 def shard_records(docs: DataFrame, n_shards: int = N_SHARDS, slot_map: DataFrame | None = None) -> DataFrame:
-    """``docs`` with their ``shard``; texts are not shuffled, as the map has a fixed size."""
+    """``docs`` with their ``shard``, which replaces a column of that name; texts are not shuffled, as the map has a fixed size."""
+    docs = docs.drop("shard")
     if slot_map is None:
         slot_map = assign_slots(slot_loads(docs.select(virtual_slot().alias("virtual_slot"),
                                                        record_size().alias("size"))), n_shards)
