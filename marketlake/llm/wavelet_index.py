@@ -175,16 +175,16 @@ class WordEncoder:
         words are encoded side by side, which is faster, and told apart by these tokens; a line
         with another number of them is encoded word by word, as all other words are.
         """
-        plain = [(w, 1) for w in words if w.isalpha()]
-        plain += [(w, 2) for w in words if w[-1:] in SIGNS and w[:-1].isalpha()]
-        lines = [plain[i : i + WORDS_PER_LINE] for i in range(0, len(plain), WORDS_PER_LINE)]
-        encoded = self._tokenizer.encode_batch_fast([" ".join(w for w, _ in line) for line in lines], add_special_tokens=False)
-        for line, got in zip(lines, encoded):
-            ids = np.array(got.ids, "<u4")
-            ends, due = (np.flatnonzero(self._ends_word[ids]) + 1) * 4, np.cumsum([n for _, n in line])
-            if len(ends) == due[-1]:
-                packed, cuts = ids.tobytes(), ends[due - 1].tolist()
-                self._known.update((w, packed[a:b]) for (w, _), a, b in zip(line, [0, *cuts], cuts))
+        closed = [w for w in words if w.endswith(SIGNS) and w[:-1].isalpha()]
+        for plain, per_word in ((list(filter(str.isalpha, words)), 1), (closed, 2)):
+            lines = [plain[i : i + WORDS_PER_LINE] for i in range(0, len(plain), WORDS_PER_LINE)]
+            encoded = self._tokenizer.encode_batch_fast(list(map(" ".join, lines)), add_special_tokens=False)
+            for line, got in zip(lines, encoded):
+                ids = np.array(got.ids, "<u4")
+                ends = (np.flatnonzero(self._ends_word[ids]) + 1) * 4
+                if len(ends) == len(line) * per_word:
+                    packed, cuts = ids.tobytes(), ends[per_word - 1 :: per_word].tolist()
+                    self._known.update(zip(line, map(packed.__getitem__, map(slice, [0, *cuts], cuts))))
         single = [w for w in words if w not in self._known]
         for word, got in zip(single, self._tokenizer.encode_batch_fast(single, add_special_tokens=False)):
             self._known[word] = np.array(got.ids, "<u4").tobytes()
