@@ -20,6 +20,7 @@ import struct
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
+from string import punctuation
 
 import numpy as np
 import pyarrow as pa
@@ -40,8 +41,6 @@ BLOCK_BITS = 4096
 MAX_WORDS = 1_000_000
 #: New words that are encoded side by side.
 WORDS_PER_LINE = 100
-#: Signs that the tokenizer splits from the letters before them.
-SIGNS = tuple(".,;:!?")
 
 SHARDS = "part int, shard int, n_tokens long, doc_ids array<long>, lengths array<long>, matrix binary"
 
@@ -171,22 +170,37 @@ class WordEncoder:
     def _learn(self, words: list[str]) -> None:
         """Remember the ids of new words.
 
-        Letters alone have one token that ends a word, and a sign behind them has another.  Such
-        words are encoded side by side, which is faster, and told apart by these tokens; a line
-        with another number of them is encoded word by word, as all other words are.
+        No token spans letters and the signs behind them, and case does not count.  So a word's ids
+        are those of its lower-case letters, which other words share, and then those of its signs.
         """
-        closed = [w for w in words if w.endswith(SIGNS) and w[:-1].isalpha()]
-        for plain, per_word in ((list(filter(str.isalpha, words)), 1), (closed, 2)):
-            lines = [plain[i : i + WORDS_PER_LINE] for i in range(0, len(plain), WORDS_PER_LINE)]
-            encoded = self._tokenizer.encode_batch_fast(list(map(" ".join, lines)), add_special_tokens=False)
-            for line, got in zip(lines, encoded):
-                ids = np.array(got.ids, "<u4")
-                ends = (np.flatnonzero(self._ends_word[ids]) + 1) * 4
-                if len(ends) == len(line) * per_word:
-                    packed, cuts = ids.tobytes(), ends[per_word - 1 :: per_word].tolist()
-                    self._known.update(zip(line, map(packed.__getitem__, map(slice, [0, *cuts], cuts))))
-        single = [w for w in words if w not in self._known]
-        for word, got in zip(single, self._tokenizer.encode_batch_fast(single, add_special_tokens=False)):
+        known, parts = self._known, {}
+        for word in words:
+            letters = word.rstrip(punctuation)
+            if letters.isalpha():
+                parts[word] = letters.lower() if letters.isascii() else letters, word[len(letters) :]
+        self._learn_letters([w for w in {letters for letters, _ in parts.values()} if w not in known])
+        single = {signs for _, signs in parts.values()}.union(w for w in words if w not in parts).difference(known)
+        self._learn_single(list(single))
+        for word, (letters, signs) in parts.items():
+            known[word] = known[letters] + known[signs] if signs else known[letters]
+
+    def _learn_letters(self, words: list[str]) -> None:
+        """Encode words of letters side by side, which is faster, and cut the ids at the tokens that end a word.
+
+        A line with another number of such tokens is encoded word by word.
+        """
+        lines = [words[i : i + WORDS_PER_LINE] for i in range(0, len(words), WORDS_PER_LINE)]
+        encoded = self._tokenizer.encode_batch_fast(list(map(" ".join, lines)), add_special_tokens=False)
+        for line, got in zip(lines, encoded):
+            ids = np.array(got.ids, "<u4")
+            ends = ((np.flatnonzero(self._ends_word[ids]) + 1) * 4).tolist()
+            if len(ends) == len(line):
+                self._known.update(zip(line, map(ids.tobytes().__getitem__, map(slice, [0, *ends], ends))))
+            else:
+                self._learn_single(line)
+
+    def _learn_single(self, words: list[str]) -> None:
+        for word, got in zip(words, self._tokenizer.encode_batch_fast(words, add_special_tokens=False)):
             self._known[word] = np.array(got.ids, "<u4").tobytes()
 
     def encode(self, texts: list[str | None]) -> list[bytes]:

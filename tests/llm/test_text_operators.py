@@ -161,6 +161,18 @@ def test_wavelet_shards_return_every_id(spark, documents, warehouse):
     assert sorted(r[0] for r in ends.collect()) == [p for p, t in enumerate(sum(ids, [])) if t == wavelet_index.END_ID]
 
 
+def test_words_share_the_ids_of_their_letters():
+    tokenizers = pytest.importorskip("tokenizers")
+    path = os.path.join(os.environ["TOKENIZER_DIR"], wavelet_index.TOKENIZER)
+    tokenizer = tokenizers.Tokenizer.from_file(path)
+    texts = ["Word word, WORD!! word*** ***", "don't Don't' it'S 's", "<|endoftext|> a<|endoftext|>! <|",
+             "ΟΔΟΣ, οδος İx. ß? É! é", "가, A\u030a! x\u0338= 1.2 a1! -ab-", "", "Word*** " * 300]
+    for encoder in (wavelet_index.WordEncoder(path), wavelet_index.WordEncoder(path)):
+        got = encoder.encode(texts)  # the second encoder meets the texts in the other order
+        assert got == [np.array(tokenizer.encode(t, add_special_tokens=False).ids, "<u4").tobytes() for t in texts]
+        texts.reverse()
+
+
 def test_leaks_are_found_also_when_words_change(spark, documents):
     rng = random.Random(5)
     items = [words(rng, 30, 3000) for _ in range(12)]
