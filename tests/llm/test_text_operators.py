@@ -188,6 +188,19 @@ def test_leaks_are_found_also_when_words_change(spark, documents):
     assert benchmark_leaks.find_leaks(documents(texts), bench.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("length", [8, 60, 400, 1500])
+def test_copies_of_items_are_found_at_every_length(spark, documents, length, monkeypatch):
+    monkeypatch.setattr(benchmark_leaks, "BLOCK_WINDOWS", 16)
+    rng = random.Random(length)
+    items = [words(rng, length, 20000) for _ in range(8)]
+    bench = spark.createDataFrame([(i, " ".join(w)) for i, w in enumerate(items)], "item_id long, text string")
+    texts = [" ".join([*words(rng, 90, 20000), *item, *words(rng, 700, 20000)]) for item in items]
+    texts += [" ".join(words(rng, 900, 20000)) for _ in range(8)]
+    for slice_words in (benchmark_leaks.SLICE_WORDS, 3 * length):
+        found = benchmark_leaks.find_leaks(documents(texts), bench, slice_words=slice_words)
+        assert {(r["doc_id"], r["item_id"]) for r in found.collect()} == {(i, i) for i in range(8)}
+
+
 def test_toxic_texts_are_told_apart(documents):
     rng = random.Random(6)
     texts = [" ".join([*words(rng, 30), *(["vilething"] if i % 3 == 0 else []), *words(rng, 30)]) for i in range(300)]
