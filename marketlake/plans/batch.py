@@ -231,6 +231,17 @@ def maintain_coin_state(spark: SparkSession, root: str, split=None, warehouse: s
     return loading.stored_coin_state(wh)
 
 
+def archive_responses(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
+    """Archive all landed responses, each distinct body once, and check that they can be restored."""
+    from marketlake.plans import archive
+
+    responses = _landed(spark, root, "feed_responses")
+    wh = _warehouse(spark, "archive_responses", warehouse)
+    archive.archive_responses(wh, responses)
+    archive.check_archive(wh, responses)
+    return archive.archive_summary(wh)
+
+
 def _incremental(spark, root, feed_name, split, warehouse, label):
     """Store the first writes of rows arriving before ``split``, then load the
     rest and return the rows that second load inserted."""
@@ -396,6 +407,23 @@ def replace_movers_day(spark, root, as_of1=None, as_of2=None, warehouse=None) ->
     return gain.unionByName(lose).select("side", *MOVERS.fieldNames())
 
 
+def update_price_history(spark, root, split=None, warehouse=None) -> DataFrame:
+    """Store the price history of the rows that arrived before ``split``, then bring it up to date
+    with the rest; returns the days that this changed.
+
+    ``split`` defaults to the first instant of the month of the newest arrival.
+    """
+    from marketlake.plans import price_updates
+
+    df, feed = _feed_batch(spark, root, "market"), loading.FEEDS["market"]
+    wh, last = _warehouse(spark, "update_price_history", warehouse), newest(df, "created_at")
+    cut = as_of_literal(split or month_start(last or FIRST_INSTANT))
+    for part in (df.where(F.col("created_at") < cut), df.where(F.col("created_at") >= cut)):
+        loading.load_feed(wh, feed, part, last or FIRST_INSTANT)
+        changed = price_updates.update_price_history(wh, part)
+    return changed
+
+
 # Candle upkeep and price analysis -----------------------------------------
 
 def repair_open_candles(spark, root, warehouse=None) -> DataFrame:
