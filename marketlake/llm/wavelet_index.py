@@ -2,15 +2,16 @@
 
 Documents are laid out in ascending id order, cut into shards of about
 ``SHARD_TOKENS`` ids.  A shard keeps one bit plane per bit of its ids, packed
-and compressed, with the number of set bits before each block.  From these few
-planes a reader gets any token (``access``), the occurrences of a token before a
-position (``rank``), the place of its k-th occurrence (``select``), or all ids.
+and compressed; a reader counts the set bits before each block once, when it
+opens the shard.  From these few planes it gets any token (``access``), the
+occurrences of a token before a position (``rank``), the place of its k-th
+occurrence (``select``), or all ids.
 
 Shards are rows of a Parquet table, so they can be in any store Spark writes to.
 
 Defined cases: a NULL or empty text holds only the end id; rows with equal ids
-keep their own entries side by side; an empty table stores no shard; a document
-longer than a shard makes its shard longer.
+keep their own entries side by side, in the order of their texts; an empty table
+stores no shard; a document longer than a shard makes its shard longer.
 """
 
 from __future__ import annotations
@@ -255,7 +256,7 @@ def write_index(docs: DataFrame, path: str, tokenizer_path: str, shard_tokens: i
             yield close()
 
     ordered = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").repartitionByRange("doc_id")
-    ordered.sortWithinPartitions("doc_id").mapInArrow(shards, SHARDS).write.parquet(path)
+    ordered.sortWithinPartitions("doc_id", "text").mapInArrow(shards, SHARDS).write.parquet(path)
 
 
 def shard_starts(spark: SparkSession, path: str) -> DataFrame:

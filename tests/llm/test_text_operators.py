@@ -161,6 +161,17 @@ def test_wavelet_shards_return_every_id(spark, documents, warehouse):
     assert sorted(r[0] for r in ends.collect()) == [p for p, t in enumerate(sum(ids, [])) if t == wavelet_index.END_ID]
 
 
+def test_rows_with_equal_ids_are_indexed_in_the_order_of_their_texts(spark, warehouse):
+    pytest.importorskip("tokenizers")
+    path = os.path.join(os.environ["TOKENIZER_DIR"], wavelet_index.TOKENIZER)
+    rows, found = [(7, "one"), (7, "two two"), (7, None), (3, "three " * 3), (None, "four")], []
+    for i, order in enumerate((rows, rows[::-1])):
+        docs = spark.createDataFrame(order, "doc_id long, text string")
+        wavelet_index.write_index(docs, f"{warehouse}/{i}", path)
+        found.append(wavelet_index.indexed_documents(spark, f"{warehouse}/{i}").orderBy("start").collect())
+    assert found[0] == found[1] and [r["n_tokens"] for r in found[0]] == [2, 4, 1, 2, 3]
+
+
 def test_words_share_the_ids_of_their_letters():
     tokenizers = pytest.importorskip("tokenizers")
     path = os.path.join(os.environ["TOKENIZER_DIR"], wavelet_index.TOKENIZER)
