@@ -244,6 +244,14 @@ def test_articles_are_extracted_whole(spark):
     assert texts[0] == "Title 3\nFirst & best part 3.\nSecond part 3." and texts[1] == texts[2] == ""
 
 
+def test_the_mixer_learns_from_every_training_word(spark):
+    vocabulary = [f"{i * 7919 % 100003}w" for i in range(45_000)]
+    df = spark.createDataFrame([(w.encode(), i) for i, w in enumerate(vocabulary)], "word binary, key long").repartition(4)
+    mixer = context_mixing.train_mixer(df, len(vocabulary))
+    assert mixer.followed.sum() == sum(8 * (len(w) + 1) for w in vocabulary)
+    assert mixer.bits_per_byte([b"12345w", b"777w"]) < mixer.bits_per_byte([b"w12345", b"zebra"])
+
+
 def test_language_model_counts_and_compresses(documents):
     rng = random.Random(7)
     texts = [*ODD, *(" ".join(rng.choice(["mono", "poly", "tri"]) + rng.choice(["gram", "tone", "pod"]) + str(rng.randrange(30))
