@@ -35,6 +35,8 @@ TRAINING_PAGES = 150
 EPOCHS = 4
 HIDDEN = 12
 PATH_SLOTS, WORD_SLOTS = 128, 64
+#: Added to a block's length when its words share their weight, so that one odd word alone decides little.
+SPARE_WORDS = 4
 WIDTH = PATH_SLOTS + WORD_SLOTS + 2
 #: Blocks in one padded batch of pages.
 BATCH_BLOCKS = 20_000
@@ -114,8 +116,8 @@ def features(blocks: list[Block]) -> np.ndarray:
         for word in block.path:
             row[slot(word, PATH_SLOTS)] = 1.0
         words = block.text.lower().split()
-        for word in words[:40]:  # enough to tell furniture; the text itself is kept whole
-            row[PATH_SLOTS + slot(word, WORD_SLOTS)] += 1 / min(len(words), 40)
+        for word in words:
+            row[PATH_SLOTS + slot(word, WORD_SLOTS)] += 1 / (len(words) + SPARE_WORDS)
         row[-2:] = np.log1p(len(words)) / 5, 1.0
     return out
 

@@ -244,6 +244,12 @@ def test_articles_are_extracted_whole(spark):
     assert texts[0] == "Title 3\nFirst & best part 3.\nSecond part 3." and texts[1] == texts[2] == ""
 
 
+def test_every_word_of_a_block_is_a_feature():
+    path, start = ("div", "p"), [f"w{i}" for i in range(60)]
+    one, other = block_labeller.features([block_labeller.Block(path, " ".join([*start, *end])) for end in (["reply"] * 30, ["read"] * 30)])
+    assert not np.allclose(one, other)
+
+
 def test_the_mixer_learns_from_every_training_word(spark):
     vocabulary = [f"{i * 7919 % 100003}w" for i in range(45_000)]
     df = spark.createDataFrame([(w.encode(), i) for i, w in enumerate(vocabulary)], "word binary, key long").repartition(4)
