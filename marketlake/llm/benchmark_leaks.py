@@ -1,7 +1,7 @@
 """Find benchmark passages in documents, also when words were changed.
 
-Passages are compared in a latent semantic space.  A sample of document passages
-and all benchmark items form a TF-IDF matrix over the benchmark's vocabulary;
+Passages are compared in a latent semantic space.  All passages of the documents
+and the benchmark's items form a TF-IDF matrix over the benchmark's vocabulary;
 its leading right singular vectors, found by a distributed randomised SVD, map
 every window of every document and every item to a short vector.  Long items are
 cut into parts first, as a window resembles only the part that it holds.  Windows
@@ -9,8 +9,8 @@ whose cosine with a part is high enough are candidates.  A candidate is a leak w
 the longest common subsequence of its words covers enough of the item, and
 enough of the item's last words, where its answer stands.
 
-Document frequencies cover all documents.  Only the singular vectors come from
-a sample, of at most about ``SAMPLE_DOCUMENTS`` texts; every document is searched.
+The words of every document are looked up in that vocabulary once and stored as
+numbers, which the counts, the singular vectors and the search all read.
 A benchmark above ``SLICE_WORDS`` words is searched in slices, one after another,
 so what each task holds of it stays bounded.
 
@@ -26,13 +26,13 @@ from functools import reduce
 from itertools import repeat
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlake.llm.common import free_name, read_table, row_key, word_count
+from marketlake.llm.common import free_name, read_table, row_key, staged, word_count
 
-SAMPLE_DOCUMENTS = 2000
 RANK = 128
 OVERSAMPLING = 16
 #: Words per step; a window is two steps and starts at each.
@@ -41,6 +41,10 @@ STEP_WORDS = 16
 PART_WORDS = 4 * STEP_WORDS
 #: Windows of a text that are compared at once.
 BLOCK_WINDOWS = 1024
+#: Tasks that add up a matrix over all documents, so that what they send doesn't grow with these.
+SUMMING_TASKS = 64
+#: Words whose vectors are multiplied at once, and numbers of a matrix that are sent in one row.
+STRETCH_WORDS, PART_NUMBERS = 1 << 14, 1 << 18
 #: Words of a benchmark that are sent to the tasks at once.
 SLICE_WORDS = 2_000_000
 MIN_COSINE = 0.55
@@ -58,9 +62,9 @@ def words_of(text: bytes | None) -> list[bytes]:
     return [w.strip(_STRIP) for w in (text or b"").translate(_LOWER).split()]
 
 
-def common_subsequence(a: list[bytes], b: list[bytes]) -> int:
+def common_subsequence(a: list, b: list) -> int:
     """Length of the longest common subsequence, with one bit per word of ``a``."""
-    places: dict[bytes, int] = {}
+    places: dict = {}
     for i, word in enumerate(a):
         places[word] = places.get(word, 0) | 1 << i
     full = (1 << len(a)) - 1
@@ -126,80 +130,112 @@ class RareWords:
         return found >= self.least[items]
 
 
-def _summed(rows: DataFrame, product) -> np.ndarray:
-    """Sum over all tasks of ``product(texts)``, a matrix whose size does not depend on the data.
+def numbered(texts: DataFrame, windows: Windows) -> DataFrame:
+    """The texts (doc_id, text) with ``known``, the vocabulary index of each word as 32-bit integers."""
+    shared = texts.sparkSession.sparkContext.broadcast(windows)
+
+    def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            known = [shared.value.known(words_of(text)).astype(np.int32).tobytes() for text in batch["text"].to_pylist()]
+            yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(known, pa.binary())], names=["doc_id", "known"])
+
+    return texts.mapInArrow(number, f"doc_id {texts.schema['doc_id'].dataType.simpleString()}, known binary")
+
+
+def _stretches(texts: list[bytes]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The known words of numbered texts and their passages, counted through, in stretches of whole passages."""
+    numbers = [np.frombuffer(text, np.int32) for text in texts]
+    sizes = np.array([len(n) for n in numbers])
+    passages = -(-sizes // (2 * STEP_WORDS))
+    place = np.arange(sizes.sum()) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+    passage = np.repeat(np.cumsum(passages) - passages, sizes) + place // (2 * STEP_WORDS)
+    found = np.concatenate(numbers)
+    found, passage = found[found >= 0], passage[found >= 0]
+    ends = np.append(np.flatnonzero(np.diff(passage, prepend=-1)), len(found))
+    cuts = np.unique(ends[np.searchsorted(ends, np.arange(0, len(found) + STRETCH_WORDS, STRETCH_WORDS).clip(max=len(found)))])
+    for start, end in zip(cuts, cuts[1:]):
+        yield found[start:end], passage[start:end]
+
 
-    The rows are a bounded sample, so few tasks send one matrix each."""
+def _add_parts(parts: pd.DataFrame) -> pd.DataFrame:
+    total = np.zeros(len(parts["sums"].iloc[0]) // 4)
+    for sums in parts["sums"]:
+        total += np.frombuffer(sums, np.float32)
+    return pd.DataFrame({"part": [parts["part"].iloc[0]], "sums": [total.astype(np.float32).tobytes()]})
+
+
+def _summed(rows: DataFrame, product) -> np.ndarray:
+    """Sum over all stretches of ``product(found, passage)``, a matrix whose size does not depend on the texts."""
 
     def partial(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = None
         for batch in batches:
-            part = product(batch["text"].to_pylist())
-            total = part if total is None else total + part
+            for found, passage in _stretches(batch["known"].to_pylist()):
+                part = product(found, passage)
+                total = part if total is None else total + part
         if total is not None:
-            yield pa.RecordBatch.from_arrays([pa.array([total.astype(np.float32).tobytes()])], names=["part"])
+            flat = total.astype(np.float32).ravel()
+            parts = [flat[at : at + PART_NUMBERS].tobytes() for at in range(0, len(flat), PART_NUMBERS)]
+            yield pa.RecordBatch.from_arrays([pa.array(range(len(parts)), pa.int32()), pa.array(parts)], names=["part", "sums"])
 
-    parts = rows.mapInArrow(partial, "part binary").collect()
-    return sum((np.frombuffer(r["part"], np.float32).astype(float) for r in parts), np.zeros(1))
+    schema = "part int, sums binary"
+    parts = rows.coalesce(SUMMING_TASKS).mapInArrow(partial, schema).groupBy("part").applyInPandas(_add_parts, schema).collect()
+    return np.concatenate([np.zeros(0), *[np.frombuffer(r["sums"], np.float32) for r in sorted(parts)]])
 
 
-def latent_basis(sample: DataFrame, windows: Windows, rank: int = RANK, seed: int = 7) -> np.ndarray:
-    """Leading right singular vectors of the sample's TF-IDF matrix, one column each.
+def latent_basis(sides: list[DataFrame], weights: np.ndarray, rank: int = RANK, seed: int = 7) -> np.ndarray:
+    """Leading right singular vectors of the TF-IDF matrix of all passages of all ``sides`` (known), one column each.
 
+    Each side weighs the same, however many texts it has, so many documents don't drown the benchmark.
     Two passes: the first multiplies the matrix and its transpose with random
     vectors, the second projects it onto the space that these span."""
-    size = len(windows.weights)
+    size = len(weights)
     width = min(rank + OVERSAMPLING, size)
-    shared = sample.sparkSession.sparkContext.broadcast(windows)
-
-    def times(texts: list[bytes], right: np.ndarray, gram: bool) -> np.ndarray:
-        own = shared.value
-        weighted = own.weights[:, None] * right
-        out = np.zeros((width, width) if gram else (size, width))
-        for text in texts:
-            found = own.known(words_of(text))
-            at = np.flatnonzero(found >= 0)
-            if not len(at):
-                continue
-            found, window = found[at], at // (2 * STEP_WORDS)
-            first = np.flatnonzero(np.diff(window, prepend=-1))
-            place = np.cumsum(np.diff(window, prepend=window[0]) > 0)
-            norms = np.sqrt(np.add.reduceat(own.weights[found] ** 2, first))
-            rows = np.add.reduceat(weighted[found], first, axis=0) / norms[:, None]
+    context = sides[0].sparkSession.sparkContext
+
+    def times(right: np.ndarray, gram: bool):
+        shared = context.broadcast((weights, (weights[:, None] * right).astype(np.float32)))
+
+        def product(found: np.ndarray, passage: np.ndarray) -> np.ndarray:
+            weights, weighted = shared.value
+            first = np.flatnonzero(np.diff(passage, prepend=-1))
+            norms = np.sqrt(np.add.reduceat(weights[found] ** 2, first))
+            vectors = np.add.reduceat(weighted[found], first, axis=0) / norms[:, None].astype(np.float32)
             if gram:
-                out += rows.T @ rows
-                continue
+                return vectors.T @ vectors
+            place = np.repeat(np.arange(len(first)), np.diff(first, append=len(found)))
             order = np.argsort(found, kind="stable")
             words, starts = np.unique(found[order], return_index=True)
-            back = (own.weights[found] / norms[place])[:, None] * rows[place]
-            out[words] += np.add.reduceat(back[order], starts, axis=0)
-        return out
+            back = (weights[found] / norms[place]).astype(np.float32)[order, None] * vectors[place[order]]
+            out = np.zeros((size, width))
+            out[words] = np.add.reduceat(back, starts, axis=0)
+            return out
+
+        return product
 
     start = np.random.default_rng(seed).standard_normal((size, width))
-    spanned = _summed(sample, lambda texts: times(texts, start, False).ravel())
-    if spanned.size == 1:
+    spans = [(side, span) for side in sides if (span := _summed(side, times(start, False))).size]
+    if not spans:
         return np.eye(size, min(rank, size))
-    basis, _ = np.linalg.qr(spanned.reshape(size, width))
-    gram = _summed(sample, lambda texts: times(texts, basis, True).ravel()).reshape(width, width)
+    basis, _ = np.linalg.qr(sum(span / np.linalg.norm(span) for _, span in spans).reshape(size, width))
+    gram = sum(_summed(side, times(basis, True)) / np.linalg.norm(span) for side, span in spans).reshape(width, width)
     values, vectors = np.linalg.eigh(gram)
     return basis @ vectors[:, np.argsort(-values)[:rank]]
 
 
-def document_frequencies(texts: DataFrame, vocabulary: dict[bytes, int]) -> np.ndarray:
-    """In how many texts each vocabulary word occurs; the vocabulary is the benchmark's."""
-    shared = texts.sparkSession.sparkContext.broadcast(vocabulary)
+def document_frequencies(rows: DataFrame, size: int) -> np.ndarray:
+    """In how many numbered texts each of the vocabulary's ``size`` words occurs."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = shared.value
-        total = np.zeros(len(known), np.int64)
+        total = np.zeros(size + 1, np.int64)  # the last one counts unknown words
         for batch in batches:
-            for text in batch["text"].to_pylist():
-                total[[known[w] for w in known.keys() & set(words_of(text))]] += 1
-        held = np.flatnonzero(total)
+            for known in batch["known"].to_pylist():
+                total[np.unique(np.frombuffer(known, np.int32))] += 1
+        held = np.flatnonzero(total[:-1])
         yield pa.RecordBatch.from_arrays([pa.array(held), pa.array(total[held])], names=["word", "n"])
 
-    out = np.zeros(len(vocabulary))
-    for word, n in texts.mapInArrow(count, "word long, n long").groupBy("word").agg(F.sum("n")).toLocalIterator():
+    out = np.zeros(size)
+    for word, n in rows.select("known").mapInArrow(count, "word long, n long").groupBy("word").agg(F.sum("n")).toLocalIterator():
         out[word] = n
     return out
 
@@ -234,12 +270,12 @@ def _slice_leaks(docs: DataFrame, benchmark: DataFrame, min_cosine: float, min_c
     if not items:
         return spark.createDataFrame([], schema)
 
-    total = docs.count()
-    weights = np.log((total + 1) / (document_frequencies(texts.select("text"), vocabulary) + 0.5)).clip(min=0.01)
+    plain = Windows(vocabulary, np.ones(len(vocabulary)))
+    rows = staged(numbered(texts, plain), "benchmark-words")
+    weights = np.log((rows.count() + 1) / (document_frequencies(rows, len(vocabulary)) + 0.5)).clip(min=0.01)
     windows = Windows(vocabulary, weights)
-    stride = -(-total // SAMPLE_DOCUMENTS) or 1
-    sample = texts.where(F.pmod(F.xxhash64("doc_id"), F.lit(stride)) == 0).select("text").union(item_texts.select("text"))
-    basis = latent_basis(sample.coalesce(8), windows)
+    item_rows = numbered(item_texts.withColumnRenamed("item_id", "doc_id"), plain)
+    basis = latent_basis([rows.select("known"), item_rows.select("known")], weights)
     table = (weights[:, None] * basis).astype(np.float32)
     parts = [(i, part) for i, (_, words) in enumerate(items) for part in item_parts(words)]
     part_items = np.array([i for i, _ in parts])
@@ -250,11 +286,11 @@ def _slice_leaks(docs: DataFrame, benchmark: DataFrame, min_cosine: float, min_c
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         windows, table, latent, items = shared.value
         rare = RareWords([wanted for _, wanted in items], windows, min_coverage)
+        items = [(item_id, windows.known(wanted).tolist()) for item_id, wanted in items]
         for batch in batches:
             found = []
-            for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"].to_pylist()):
-                words = words_of(text)
-                known = windows.known(words)
+            for doc_id, numbers in zip(batch["doc_id"].to_pylist(), batch["known"].to_pylist()):
+                known = np.frombuffer(numbers, np.int32)
                 vectors = windows.vectors(known, table)
                 norms = np.linalg.norm(vectors, axis=1).clip(min=1e-9)
                 near: dict[int, dict[int, None]] = {}
@@ -272,7 +308,7 @@ def _slice_leaks(docs: DataFrame, benchmark: DataFrame, min_cosine: float, min_c
                     best = (0.0, 0)
                     for place in places:
                         start = max(0, place * STEP_WORDS - len(wanted))
-                        passage = words[start : (place + 2) * STEP_WORDS + len(wanted)]
+                        passage = known[start : (place + 2) * STEP_WORDS + len(wanted)].tolist()
                         present = set(passage).__contains__  # no subsequence is longer than the words present
                         if sum(map(present, wanted)) < min_coverage * len(wanted):
                             continue
@@ -290,7 +326,7 @@ def _slice_leaks(docs: DataFrame, benchmark: DataFrame, min_cosine: float, min_c
                 names=["doc_id", "item_id", "coverage", "position"])
 
     item_type = pa.int64() if schema.split(", ")[1].endswith("bigint") else pa.array([i for i, _ in items]).type
-    return texts.mapInArrow(search, schema)
+    return rows.mapInArrow(search, schema)
 
 
 def decontaminate(docs: DataFrame, benchmark: DataFrame) -> DataFrame:

@@ -199,6 +199,22 @@ def test_leaks_are_found_also_when_words_change(spark, documents):
     assert benchmark_leaks.find_leaks(documents(texts), bench.limit(0)).count() == 0
 
 
+def test_the_latent_space_is_that_of_all_passages(spark, monkeypatch):
+    monkeypatch.setattr(benchmark_leaks, "STRETCH_WORDS", 50)
+    rng, size, passage = np.random.default_rng(4), 40, 2 * benchmark_leaks.STEP_WORDS
+    weights = rng.random(size) + 0.5
+    texts = [rng.integers(-1, size, rng.integers(0, 90)).astype(np.int32) for _ in range(2500)]
+    matrix = np.array([np.bincount(t[at : at + passage][t[at : at + passage] >= 0], minlength=size) * weights
+                       for t in texts for at in range(0, len(t), passage)])
+    norms = [np.sqrt((weights[part[part >= 0]] ** 2).sum()) for t in texts for at in range(0, len(t), passage)
+             for part in [t[at : at + passage]]]
+    matrix = matrix / np.maximum(norms, 1e-9)[:, None]
+    gram = matrix.T @ matrix
+    df = spark.createDataFrame([(t.tobytes(),) for t in texts], "known binary").repartition(3)
+    basis = benchmark_leaks.latent_basis([df], weights, rank=24)
+    assert np.trace(basis.T @ gram @ basis) == pytest.approx(np.linalg.eigvalsh(gram)[-24:].sum(), rel=1e-5)
+
+
 @pytest.mark.parametrize("length", [8, 60, 400, 1500])
 def test_copies_of_items_are_found_at_every_length(spark, documents, length, monkeypatch):
     monkeypatch.setattr(benchmark_leaks, "BLOCK_WINDOWS", 16)
