@@ -215,6 +215,16 @@ def test_the_latent_space_is_that_of_all_passages(spark, monkeypatch):
     assert np.trace(basis.T @ gram @ basis) == pytest.approx(np.linalg.eigvalsh(gram)[-24:].sum(), rel=1e-5)
 
 
+def test_decontamination_learns_from_every_document(spark, documents, monkeypatch):
+    sides, basis = [], benchmark_leaks.latent_basis
+    monkeypatch.setattr(benchmark_leaks, "latent_basis", lambda rows, *more: sides.append(rows) or basis(rows, *more))
+    rng = random.Random(9)
+    texts = [" ".join(words(rng, 12, 5000)) for _ in range(4100)]
+    bench = spark.createDataFrame([(1, texts[7])], "item_id long, text string")
+    kept = {r["doc_id"] for r in benchmark_leaks.decontaminate(documents(texts), bench).collect()}
+    assert kept == set(range(4100)) - {7} and [side.count() for side in sides[0]] == [4100, 1]
+
+
 @pytest.mark.parametrize("length", [8, 60, 400, 1500])
 def test_copies_of_items_are_found_at_every_length(spark, documents, length, monkeypatch):
     monkeypatch.setattr(benchmark_leaks, "BLOCK_WINDOWS", 16)
