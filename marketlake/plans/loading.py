@@ -186,7 +186,10 @@ def load_feed(
     n_rejected = wh.replace_partition(quarantine_table(feed), rejected.withColumn("batch", F.lit(label)), "batch", label)
     received = int(seen.get["rows"])
     chosen = first_writes(rules.valid_rows(validated), feed, order).select(*feed.columns, "created_at")
-    staged, staged_path = wh.stage(f"{feed.name}-first", chosen.withColumn(PARTITION, partition_value(feed.time_col)))
+    chosen = chosen.withColumn(PARTITION, partition_value(feed.time_col))
+    # Without stored keys to join, rows that are staged by month stay so in both layers.
+    first = not wh.exists(raw_table(feed)) and not wh.exists(processed_table(feed))
+    staged, staged_path = wh.stage(f"{feed.name}-first", chosen.hint("rebalance", PARTITION) if first else chosen)
     key = [*feed.key, PARTITION]
     days = staged.groupBy(PARTITION).agg(F.date_format(F.min(feed.time_col), "yyyy-MM-dd").alias("first_day"))
     touched = sorted(tuple(r) for r in days.collect() if r[0])  # one row per calendar month
@@ -197,19 +200,20 @@ def load_feed(
 
     raw_new = new_rows(staged, stored(raw_table(feed), raw_schema(feed)), key)
     result = LoadResult(
-        raw=wh.append(raw_table(feed), raw_new.select(*raw_schema(feed).fieldNames()), PARTITION),
+        raw=wh.append(raw_table(feed), raw_new.select(*raw_schema(feed).fieldNames()), PARTITION, first),
         rejected=n_rejected, received=received, months=tuple(months), since=min((day for _, day in touched), default=None))
     if not raw_only:
         cleaned = feed.clean(staged.drop(PARTITION), as_of).withColumn(PARTITION, partition_value(feed.time_col))
         rules.enforce_constraints(cleaned, feed.name)
         processed_new = new_rows(cleaned, stored(processed_table(feed), processed_schema(feed)), key)
         result.processed = wh.append(
-            processed_table(feed), processed_new.select(*processed_schema(feed).fieldNames()), PARTITION)
+            processed_table(feed), processed_new.select(*processed_schema(feed).fieldNames()), PARTITION, first)
         if feed.name == "market" and months:
-            # Rows are looked up by key, not taken from the batch: a load that failed half-way and
+            # The state comes from the stored rows, not from the batch: a load that failed half-way and
             # runs again must not miss the rows stored before, nor take versions that were never stored.
+            # Stored rows of other batches are in the state already, so the days' rows need no join.
             accepted = stored(processed_table(feed), processed_schema(feed))
-            update_coin_state(wh, accepted.join(staged.select(*key), key, "left_semi"))
+            update_coin_state(wh, accepted.where(F.col(feed.time_col) >= F.lit(result.since).cast("timestamp")))
     wh._remove_own(staged_path)
     return _record(wh, feed, label, result)
 

@@ -82,6 +82,19 @@ def test_a_load_that_failed_half_way_still_updates_the_state(spark, warehouse, m
     assert loading.stored_coin_state(wh).first()["price"] == D("7.25")
 
 
+def test_a_first_load_writes_staged_rows_where_they_are(spark, warehouse, monkeypatch):
+    wh, plans = Warehouse(spark, warehouse), []
+    state = loading.update_coin_state
+    monkeypatch.setattr(loading, "update_coin_state", lambda w, accepted: plans.append(accepted) or state(w, accepted))
+    monkeypatch.setattr(Warehouse, "_write_counted", staticmethod(
+        lambda df, *more, write=Warehouse._write_counted: plans.append(df) or write(df, *more)))
+    loading.load_feed(wh, loading.FEEDS["market"], market(spark, *snapshots()), AS_OF)
+    assert loading.stored_coin_state(wh).count() == 4
+    logical = [df._jdf.queryExecution().analyzed().toString() for df in plans]
+    assert len(logical) >= 4 and not any("Rebalance" in plan or "LeftSemi" in plan for plan in logical)
+
+
+
 def test_refresh_keeps_days_before_the_first_changed_one(spark, warehouse):
     wh = Warehouse(spark, warehouse)
     days = [market_row(price=D(i), snapshot_time=ts("2024-01-01 12:00") + dt.timedelta(days=i)) for i in range(1, 40)]
