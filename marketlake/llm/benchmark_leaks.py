@@ -12,7 +12,8 @@ enough of the item's last words, where its answer stands.
 The words of every document are looked up in that vocabulary once and stored as
 numbers, which the counts, the singular vectors and the search all read.
 A benchmark above ``SLICE_WORDS`` words is searched in slices, one after another,
-so what each task holds of it stays bounded.
+so the number of items that a task holds stays bounded.  All slices share the words,
+weights and vectors of the whole benchmark; these grow with its different words only.
 
 Defined cases: NULL and empty texts and items match nothing; an item shorter
 than ``MIN_ITEM_WORDS`` is too common to be a leak and is left out; rows with
@@ -28,6 +29,7 @@ from itertools import repeat
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -246,6 +248,19 @@ def item_parts(words: list[bytes]) -> list[list[bytes]]:
     return [words[a:b] for a, b in zip(cuts, cuts[1:])]
 
 
+def item_vocabulary(items: DataFrame) -> dict[bytes, int]:
+    """The different words of all items (text) that are long enough to be a leak, numbered in their order."""
+
+    def different(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts = map(words_of, batch["text"].to_pylist())
+            found = {word for words in texts if len(words) >= MIN_ITEM_WORDS for word in words}
+            yield pa.RecordBatch.from_arrays([pa.array(found, pa.binary())], names=["word"])
+
+    words = items.select("text").mapInArrow(different, "word binary").distinct()
+    return {word: i for i, word in enumerate(sorted(r["word"] for r in words.toLocalIterator()))}
+
+
 def find_leaks(docs: DataFrame, benchmark: DataFrame, min_cosine: float = MIN_COSINE,
                min_coverage: float = MIN_COVERAGE, slice_words: int = SLICE_WORDS) -> DataFrame:
     """Leaks of ``benchmark`` (item_id, text) in ``docs`` (doc_id, text): one row per document and item.
@@ -253,38 +268,44 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, min_cosine: float = MIN_CO
     ``coverage`` is the share of the item's words found in order, ``position``
     the first word of the window.
     """
-    slices = -(-(benchmark.agg(F.sum(word_count(F.col("text")))).first()[0] or 1) // slice_words)
-    number = F.pmod(F.xxhash64("item_id", "text"), F.lit(slices))
-    return reduce(DataFrame.unionByName, [
-        _slice_leaks(docs, benchmark.where(number == i), min_cosine, min_coverage) for i in range(slices)])
-
-
-def _slice_leaks(docs: DataFrame, benchmark: DataFrame, min_cosine: float, min_coverage: float) -> DataFrame:
     spark = docs.sparkSession
-    texts = docs.select("doc_id", F.col("text").cast("binary").alias("text"))
-    item_texts = benchmark.select("item_id", F.col("text").cast("binary").alias("text"))
-    items = [(r["item_id"], w) for r in item_texts.toLocalIterator() if len(w := words_of(r["text"])) >= MIN_ITEM_WORDS]
-    vocabulary = {w: i for i, w in enumerate(sorted({w for _, words in items for w in words}))}
     schema = (f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, "
               f"item_id {benchmark.schema['item_id'].dataType.simpleString()}, coverage double, position long")
-    if not items:
+    texts = docs.select("doc_id", F.col("text").cast("binary").alias("text"))
+    items = benchmark.select("item_id", F.col("text").cast("binary").alias("text"))
+    vocabulary = item_vocabulary(items)
+    if not vocabulary:
         return spark.createDataFrame([], schema)
 
     plain = Windows(vocabulary, np.ones(len(vocabulary)))
     rows = staged(numbered(texts, plain), "benchmark-words")
     weights = np.log((rows.count() + 1) / (document_frequencies(rows, len(vocabulary)) + 0.5)).clip(min=0.01)
-    windows = Windows(vocabulary, weights)
-    item_rows = numbered(item_texts.withColumnRenamed("item_id", "doc_id"), plain)
+    item_rows = numbered(items.withColumnRenamed("item_id", "doc_id"), plain)
     basis = latent_basis([rows.select("known"), item_rows.select("known")], weights)
-    table = (weights[:, None] * basis).astype(np.float32)
+    model = spark.sparkContext.broadcast((Windows(vocabulary, weights), (weights[:, None] * basis).astype(np.float32)))
+
+    slices = -(-(benchmark.agg(F.sum(word_count(F.col("text")))).first()[0] or 1) // slice_words)
+    number = F.pmod(F.xxhash64("item_id", "text"), F.lit(slices))
+    return reduce(DataFrame.unionByName, [
+        _search(rows, items.where(number == i), model, schema, min_cosine, min_coverage) for i in range(slices)])
+
+
+def _search(rows: DataFrame, item_texts: DataFrame, model: Broadcast, schema: str, min_cosine: float,
+            min_coverage: float) -> DataFrame:
+    """Leaks of some items (item_id, text) in all numbered texts, by the ``model`` of the whole benchmark."""
+    spark, (windows, table) = rows.sparkSession, model.value
+    vocabulary = windows.vocabulary
+    items = [(r["item_id"], w) for r in item_texts.toLocalIterator() if len(w := words_of(r["text"])) >= MIN_ITEM_WORDS]
+    if not items:
+        return spark.createDataFrame([], schema)
     parts = [(i, part) for i, (_, words) in enumerate(items) for part in item_parts(words)]
     part_items = np.array([i for i, _ in parts])
     latent = np.stack([table[[vocabulary[w] for w in part]].sum(axis=0) for _, part in parts])
     latent /= np.linalg.norm(latent, axis=1, keepdims=True).clip(min=1e-9)
-    shared = spark.sparkContext.broadcast((windows, table, latent, items))
+    shared = spark.sparkContext.broadcast((latent, items))
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        windows, table, latent, items = shared.value
+        (windows, table), (latent, items) = model.value, shared.value
         rare = RareWords([wanted for _, wanted in items], windows, min_coverage)
         items = [(item_id, windows.known(wanted).tolist()) for item_id, wanted in items]
         for batch in batches:

@@ -225,6 +225,16 @@ def test_decontamination_learns_from_every_document(spark, documents, monkeypatc
     assert kept == set(range(4100)) - {7} and [side.count() for side in sides[0]] == [4100, 1]
 
 
+def test_slices_of_a_benchmark_share_one_model(spark, documents, monkeypatch):
+    sizes, basis = [], benchmark_leaks.latent_basis
+    monkeypatch.setattr(benchmark_leaks, "latent_basis", lambda rows, weights: sizes.append(len(weights)) or basis(rows, weights))
+    items = [" ".join(f"w{i}x{k}" for k in range(20)) for i in range(6)]
+    bench = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    leaks = benchmark_leaks.find_leaks(documents(items), bench, slice_words=40)
+    assert {(r["doc_id"], r["item_id"]) for r in leaks.collect()} == {(i, i) for i in range(6)}
+    assert sizes == [120]
+
+
 @pytest.mark.parametrize("length", [8, 60, 400, 1500])
 def test_copies_of_items_are_found_at_every_length(spark, documents, length, monkeypatch):
     monkeypatch.setattr(benchmark_leaks, "BLOCK_WINDOWS", 16)
