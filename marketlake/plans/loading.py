@@ -187,9 +187,15 @@ def load_feed(
     received = int(seen.get["rows"])
     chosen = first_writes(rules.valid_rows(validated), feed, order).select(*feed.columns, "created_at")
     chosen = chosen.withColumn(PARTITION, partition_value(feed.time_col))
-    # Without stored keys to join, rows that are staged by month stay so in both layers.
+    raw_columns = raw_schema(feed).fieldNames()
+    # Without stored keys to compare with, every chosen row is new: the raw layer is written at once and
+    # read back, by month as it lies, for the processed one.
     first = not wh.exists(raw_table(feed)) and not wh.exists(processed_table(feed))
-    staged, staged_path = wh.stage(f"{feed.name}-first", chosen.hint("rebalance", PARTITION) if first else chosen)
+    if first:
+        n_raw = wh.append(raw_table(feed), chosen.select(*raw_columns), PARTITION)
+        staged, staged_path = wh.read(raw_table(feed), raw_schema(feed)), None
+    else:
+        staged, staged_path = wh.stage(f"{feed.name}-first", chosen)
     key = [*feed.key, PARTITION]
     days = staged.groupBy(PARTITION).agg(F.date_format(F.min(feed.time_col), "yyyy-MM-dd").alias("first_day"))
     touched = sorted(tuple(r) for r in days.collect() if r[0])  # one row per calendar month
@@ -198,10 +204,11 @@ def load_feed(
     def stored(name: str, schema: StructType) -> DataFrame:
         return wh.read(name, schema).where(F.col(PARTITION).isin(months))
 
-    raw_new = new_rows(staged, stored(raw_table(feed), raw_schema(feed)), key)
-    result = LoadResult(
-        raw=wh.append(raw_table(feed), raw_new.select(*raw_schema(feed).fieldNames()), PARTITION, first),
-        rejected=n_rejected, received=received, months=tuple(months), since=min((day for _, day in touched), default=None))
+    if not first:
+        raw_new = new_rows(staged, stored(raw_table(feed), raw_schema(feed)), key)
+        n_raw = wh.append(raw_table(feed), raw_new.select(*raw_columns), PARTITION)
+    result = LoadResult(raw=n_raw, rejected=n_rejected, received=received, months=tuple(months),
+                        since=min((day for _, day in touched), default=None))
     if not raw_only:
         cleaned = feed.clean(staged.drop(PARTITION), as_of).withColumn(PARTITION, partition_value(feed.time_col))
         rules.enforce_constraints(cleaned, feed.name)
@@ -214,7 +221,8 @@ def load_feed(
             # Stored rows of other batches are in the state already, so the days' rows need no join.
             accepted = stored(processed_table(feed), processed_schema(feed))
             update_coin_state(wh, accepted.where(F.col(feed.time_col) >= F.lit(result.since).cast("timestamp")))
-    wh._remove_own(staged_path)
+    if staged_path:
+        wh._remove_own(staged_path)
     return _record(wh, feed, label, result)
 
 

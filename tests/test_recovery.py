@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 
 from marketlake.functions.columns import percent
 from marketlake.operators import quality
+from marketlake.operators.loads import new_rows
 from marketlake.plans import batch, jobs, loading
 from marketlake.plans.store import Warehouse
-from marketlake.schemas import LANDED
+from marketlake.schemas import LANDED, MARKET_KEY
 from marketlake.sources import feeds
 from marketlake.streaming import ingest
 from tests.rows import market, market_row, run_logs, ts
@@ -81,6 +82,22 @@ def test_loads_read_only_the_months_of_the_batch(spark, warehouse):
     assert (late.raw, late.processed) == (0, 0)
 
 
+def test_a_missing_table_costs_no_join(spark, warehouse):
+    missing = Warehouse(spark, warehouse).read("missing", LANDED["market_snapshots"])
+    fresh = new_rows(market(spark, market_row()), missing, MARKET_KEY)
+    assert "Join" not in fresh._jdf.queryExecution().optimizedPlan().toString()
+    assert fresh.count() == 1
+
+
+def test_a_first_load_writes_its_rows_to_the_layers_alone(spark, warehouse, monkeypatch):
+    wh, staged, stage = Warehouse(spark, warehouse), [], Warehouse.stage
+    monkeypatch.setattr(Warehouse, "stage", lambda self, name, df: staged.append(name) or stage(self, name, df))
+    for hour, copies in (("12:00", 0), ("13:00", 1)):
+        rows = market(spark, market_row(snapshot_time=ts(f"2024-06-01 {hour}")))
+        result = loading.load_feed(wh, loading.FEEDS["market"], rows, "2024-06-02 00:00:00")
+        assert (result.raw, result.processed, staged.count("market-first")) == (1, 1, copies)
+
+
 def test_a_stream_retries_a_feed_that_failed(spark, warehouse, monkeypatch):
     """The load of the candles fails once, as with a store that is briefly away."""
     landing, wh = f"{warehouse}/landing", Warehouse(spark, f"{warehouse}/tables")
