@@ -185,14 +185,18 @@ def load_feed(
     rejected = rules.rejected_rows(validated.observe(seen, F.count(F.lit(1)).alias("rows")))
     n_rejected = wh.replace_partition(quarantine_table(feed), rejected.withColumn("batch", F.lit(label)), "batch", label)
     received = int(seen.get["rows"])
-    chosen = first_writes(rules.valid_rows(validated), feed, order).select(*feed.columns, "created_at")
-    chosen = chosen.withColumn(PARTITION, partition_value(feed.time_col))
-    raw_columns = raw_schema(feed).fieldNames()
     # Without stored keys to compare with, every chosen row is new: the raw layer is written at once and
     # read back, by month as it lies, for the processed one.
     first = not wh.exists(raw_table(feed)) and not wh.exists(processed_table(feed))
+    valid = rules.valid_rows(validated)
+    if first:
+        # Ranges of time and key hold all versions of a key and few months each: the rows move only once.
+        valid = valid.repartitionByRange(feed.time_col, *[c for c in feed.key if c != feed.time_col])
+    chosen = first_writes(valid, feed, order).select(*feed.columns, "created_at")
+    chosen = chosen.withColumn(PARTITION, partition_value(feed.time_col))
+    raw_columns = raw_schema(feed).fieldNames()
     if first:
-        n_raw = wh.append(raw_table(feed), chosen.select(*raw_columns), PARTITION)
+        n_raw = wh.append(raw_table(feed), chosen.select(*raw_columns), PARTITION, balanced=True)
         staged, staged_path = wh.read(raw_table(feed), raw_schema(feed)), None
     else:
         staged, staged_path = wh.stage(f"{feed.name}-first", chosen)
